@@ -1,0 +1,35 @@
+"""Broadcast only what is proven small.
+
+A side is broadcast when a bounded count shows it holds at most `max_rows`
+rows; otherwise the join stays a shuffle join. The count reads at most
+`max_rows + 1` rows of the (usually narrow) side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a narrow key table is broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`broadcast(df)` when it is proven small, else `df` unchanged."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow scan over all cores when it has fewer splits.
+
+    Large inputs already have many splits and pass through untouched; a
+    small file with a few row groups of heavy rows (whole tiles) would
+    otherwise leave most cores idle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    have = df.rdd.getNumPartitions()
+    return df.repartition(want) if have < want else df
