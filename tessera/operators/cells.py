@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from tessera.functions.elevation import (
     TILE_CELLS,
     TILE_SIZE,
-    elevation_at,
-    height_at,
     packed_bgr,
     sea_level_clamp,
+    terrarium,
     unpack_rgb,
 )
 
@@ -64,28 +63,44 @@ def world_xy(df: DataFrame) -> DataFrame:
     )
 
 
-def h_at(offset: int = 0) -> Column:
-    """Clamped height of the pixel `offset` indices away in the same buffer."""
-    return height_at(F.col("data"), F.col("n_channels"), _i() + offset if offset else _i())
+def decode(df: DataFrame, keep: Sequence[str], offsets: dict[str, Column | int], elevations: bool = False) -> DataFrame:
+    """Decode pixels at `i + offset` of each row's buffer into height columns.
 
-
-def e_at(offset: int = 0) -> Column:
-    return elevation_at(F.col("data"), F.col("n_channels"), _i() + offset if offset else _i())
+    For every name in `offsets` the result holds `h_<name>` (clamped
+    height) and, with `elevations`, `e_<name>`. Each pixel is unpacked once
+    into an int, then turned into metres in a later projection, so no
+    decode is repeated however often a height is used; the buffer is
+    dropped after unpacking.
+    """
+    packed = df.select(
+        *keep,
+        *[
+            packed_bgr(F.col("data"), F.col("n_channels"), _i() + off).alias(f"p_{name}")
+            for name, off in offsets.items()
+        ],
+    )
+    metres = []
+    for name in offsets:
+        r, g, b = unpack_rgb(F.col(f"p_{name}"))
+        metres.append(terrarium(r, g, b).alias(f"e_{name}"))
+    elev = packed.select(*keep, *metres)
+    heights = [sea_level_clamp(F.col(f"e_{name}")).alias(f"h_{name}") for name in offsets]
+    extra = [f"e_{name}" for name in offsets] if elevations else []
+    return elev.select(*keep, *extra, *heights)
 
 
 def rgb_pixels(tiles: DataFrame) -> DataFrame:
     """z, x, y, px, py, r, g, b for every pixel (alpha dropped)."""
-    px = explode_pixels(tiles)
-    r, g, b = unpack_rgb(packed_bgr(F.col("data"), F.col("n_channels"), _i()))
-    return px.select(
-        "z", "x", "y", "px", "py", r.alias("r"), g.alias("g"), b.alias("b")
+    px = explode_pixels(tiles).select(
+        "z", "x", "y", "px", "py", packed_bgr(F.col("data"), F.col("n_channels"), _i()).alias("p")
     )
+    r, g, b = unpack_rgb(F.col("p"))
+    return px.select("z", "x", "y", "px", "py", r.alias("r"), g.alias("g"), b.alias("b"))
 
 
 def elevation_cells(tiles: DataFrame, carry: Sequence[str] = ("z", "x", "y")) -> DataFrame:
     """Carried columns, px, py, gx, gy, elevation and clamped height per pixel."""
-    px = explode_pixels(tiles, carry)
-    return world_xy(px).select(
-        *carry, "px", "py", "gx", "gy",
-        e_at().alias("elevation"),
-    ).withColumn("height", sea_level_clamp(F.col("elevation")))
+    px = world_xy(explode_pixels(tiles, carry))
+    keep = [*carry, "px", "py", "gx", "gy"]
+    cells = decode(px, keep, {"c": 0}, elevations=True)
+    return cells.select(*keep, F.col("e_c").alias("elevation"), F.col("h_c").alias("height"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.elevation import TILE_SIZE
-from tessera.operators.cells import explode_pixels, e_at, h_at, world_xy
+from tessera.operators.cells import decode, explode_pixels, world_xy
 
 LAST = TILE_SIZE - 1
 
@@ -58,34 +58,35 @@ def seamless_gradient(
     along, across, tile_idx, step = _axis(axis)
     carry = list(scope) + ["z", "x", "y"]
 
-    inner = explode_pixels(tiles, carry).where(F.col(along).between(1, LAST - 1))
-    inner = world_xy(inner).select(
-        *carry, "px", "py", "gx", "gy",
-        e_at().alias("elevation"),
-        h_at().alias("height"),
-        central(h_at(step), h_at(-step), h_at()).alias("d"),
+    keep = [*carry, "px", "py", "gx", "gy"]
+    inner = world_xy(explode_pixels(tiles, carry).where(F.col(along).between(1, LAST - 1)))
+    inner = decode(inner, keep, {"c": 0, "next": step, "prev": -step}, elevations=True)
+    inner = inner.select(
+        *keep, F.col("e_c").alias("elevation"), F.col("h_c").alias("height"),
+        central(F.col("h_next"), F.col("h_prev"), F.col("h_c")).alias("d"),
     )
 
     edges_kw = {"columns": [0, LAST]} if axis == "x" else {"rows": [0, LAST]}
     edge = world_xy(explode_pixels(tiles, carry, **edges_kw))
     is_first = F.col(along) == 0
-    edge = edge.select(
-        *carry, "px", "py", "gx", "gy",
-        e_at().alias("elevation"),
-        h_at().alias("height"),
-        # the neighbour inside the tile: one step in from the edge
-        F.when(is_first, h_at(step)).otherwise(h_at(-step)).alias("inward"),
-        # both cells facing one seam share its index
-        (F.col(tile_idx) + F.when(is_first, 0).otherwise(1)).alias("seam"),
+    # both cells facing one seam share its index
+    edge = edge.withColumn("seam", F.col(tile_idx) + F.when(is_first, 0).otherwise(1))
+    # the neighbour inside the tile is one step in from the edge
+    inward = F.when(is_first, F.lit(step)).otherwise(F.lit(-step))
+    edge = decode(edge, [*keep, "seam"], {"c": 0, "in": inward}, elevations=True).select(
+        *keep, "seam", F.col("e_c").alias("elevation"), F.col("h_c").alias("height"),
+        F.col("h_in").alias("inward"),
     )
     pos = "gx" if axis == "x" else "gy"
     w = Window.partitionBy(*scope, "z", across, "seam").orderBy(pos)
     prev_h = F.when(F.lag(pos).over(w) == F.col(pos) - 1, F.lag("height").over(w))
     next_h = F.when(F.lead(pos).over(w) == F.col(pos) + 1, F.lead("height").over(w))
+    edge = edge.select(*keep, "elevation", "height", "inward", prev_h.alias("before"), next_h.alias("after"))
+    first = F.col(along) == 0
     edge = edge.select(
-        *carry, "px", "py", "gx", "gy", "elevation", "height",
-        F.when(is_first, central(F.col("inward"), prev_h, F.col("height")))
-        .otherwise(central(next_h, F.col("inward"), F.col("height")))
+        *keep, "elevation", "height",
+        F.when(first, central(F.col("inward"), F.col("before"), F.col("height")))
+        .otherwise(central(F.col("after"), F.col("inward"), F.col("height")))
         .alias("d"),
     )
     both = inner.unionByName(edge)
@@ -97,16 +98,17 @@ def tile_gradient(tiles: DataFrame, axis: str = "y", carry: Sequence[str] = ("z"
     """Gradient along `axis` of every tile on its own: one-sided at its edges."""
     along, _, _, step = _axis(axis)
     cells = world_xy(explode_pixels(tiles, carry))
+    keep = [*carry, "px", "py", "gx", "gy"]
     first = F.col(along) == 0
     last = F.col(along) == LAST
-    d = (
-        F.when(first, h_at(step) - h_at())
-        .when(last, h_at() - h_at(-step))
-        .otherwise((h_at(step) - h_at(-step)) / 2.0)
-    )
+    # one-sided at the tile's edges: the missing side reads the cell itself
+    ahead = F.when(last, F.lit(0)).otherwise(F.lit(step))
+    behind = F.when(first, F.lit(0)).otherwise(F.lit(-step))
+    cells = decode(cells, keep, {"c": 0, "next": ahead, "prev": behind}, elevations=True)
+    h, nxt, prv = F.col("h_c"), F.col("h_next"), F.col("h_prev")
+    d = F.when(first | last, nxt - prv).otherwise((nxt - prv) / 2.0)
     return cells.select(
-        *carry, "px", "py", "gx", "gy",
-        e_at().alias("elevation"), h_at().alias("height"), F.abs(d).alias("gradient"),
+        *keep, F.col("e_c").alias("elevation"), h.alias("height"), F.abs(d).alias("gradient"),
     )
 
 
@@ -121,19 +123,20 @@ def seam_differences(tiles: DataFrame, axis: str = "y") -> DataFrame:
     edges_kw = {"columns": [0, LAST]} if axis == "x" else {"rows": [0, LAST]}
     edge = world_xy(explode_pixels(tiles, carry, **edges_kw))
     is_first = F.col(along) == 0
-    edge = edge.select(
-        *carry, "px", "py", "gx", "gy",
-        h_at().alias("height"),
-        F.when(is_first, h_at(step)).otherwise(h_at(-step)).alias("inward"),
-        (F.col(tile_idx) + F.when(is_first, 0).otherwise(1)).alias("seam"),
+    edge = edge.withColumn("seam", F.col(tile_idx) + F.when(is_first, 0).otherwise(1))
+    inward_off = F.when(is_first, F.lit(step)).otherwise(F.lit(-step))
+    keep = [*carry, "px", "py", "gx", "gy", "seam"]
+    edge = decode(edge, keep, {"c": 0, "in": inward_off}).select(
+        *keep, F.col("h_c").alias("height"), F.col("h_in").alias("inward")
     )
     pos = "gx" if axis == "x" else "gy"
     w = Window.partitionBy("z", across, "seam").orderBy(pos)
     prev_h = F.when(F.lag(pos).over(w) == F.col(pos) - 1, F.lag("height").over(w))
     next_h = F.when(F.lead(pos).over(w) == F.col(pos) + 1, F.lead("height").over(w))
+    edge = edge.select(*keep, "height", "inward", prev_h.alias("before"), next_h.alias("after"))
     h = F.col("height")
     inward = F.col("inward")
-    seamless = F.when(is_first, central(inward, prev_h, h)).otherwise(central(next_h, inward, h))
+    seamless = F.when(is_first, central(inward, F.col("before"), h)).otherwise(central(F.col("after"), inward, h))
     per_tile = F.when(is_first, inward - h).otherwise(h - inward)
     out = edge.select(
         "z", "gx", "gy", F.abs(seamless).alias("seamless"), F.abs(per_tile).alias("per_tile")
@@ -156,9 +159,8 @@ def seam_steps(tiles: DataFrame) -> DataFrame:
         ("south", {"rows": [0, LAST]}, 0, 1),
     ):
         along = "px" if direction == "east" else "py"
-        cells = explode_pixels(tiles, ["z", "x", "y"], **cols_kw).select(
-            "z", "x", "y", "px", "py", F.col(along).alias("pos"), h_at().alias("height")
-        )
+        cells = decode(explode_pixels(tiles, ["z", "x", "y"], **cols_kw), ["z", "x", "y", "px", "py"], {"c": 0})
+        cells = cells.select("z", "x", "y", "px", "py", F.col(along).alias("pos"), F.col("h_c").alias("height"))
         line = "py" if direction == "east" else "px"
         near = cells.where(F.col("pos") == LAST).select(
             "z", "x", "y", F.col(line).alias("line"), F.col("height").alias("h1")

@@ -2,7 +2,9 @@
 
 Jobs that write tables (stores, quarantines, retry lists, stream state)
 write below the folder the session names in `spark.checkpoint.dir`, which
-every executor can reach. Each run takes a fresh sub-folder.
+every executor can reach; when none is named, below the session's
+warehouse folder, the other location a cluster shares. Each run takes a
+fresh sub-folder.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return root
