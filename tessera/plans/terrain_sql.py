@@ -194,3 +194,27 @@ ix AS (
 )
 SELECT ix.z, gx, gy, ix.idx, p.r, p.g, p.b
 FROM ix LEFT JOIN (SELECT DISTINCT idx, r, g, b FROM palettes WHERE palette = 'relief') p USING (idx)"""
+
+GROWTH_CTE = GRADIENT_X_CTE + """,
+gr AS (
+  SELECT z, gx, gy,
+    CASE WHEN count(gradient) OVER w = 10 AND max(gx) OVER w - min(gx) OVER w = 9
+         THEN avg(gradient) OVER w END AS growth
+  FROM gxc WINDOW w AS (PARTITION BY z, gy ORDER BY gx ROWS BETWEEN 4 PRECEDING AND 5 FOLLOWING)
+)"""
+
+GROWTH_10_POINTS_SQL = "WITH " + GROWTH_CTE + """
+SELECT z, gx, gy, growth FROM gr"""
+
+GROWTH_GROUP_COUNTS_SQL = "WITH " + GROWTH_CTE + f"""
+SELECT z, {classify_sql("growth", GRADIENT_BOUNDS)} AS class_id, count(*) AS n_cells FROM gr GROUP BY ALL"""
+
+GROWTH_HOTSPOTS_TOP_SQL = "WITH " + GROWTH_CTE + """,
+hot AS (
+  SELECT z, CAST(row_number() OVER (PARTITION BY z ORDER BY growth DESC, gy, gx) AS INTEGER) AS rank, gx, gy, growth
+  FROM gr WHERE growth IS NOT NULL
+)
+SELECT z, rank, gx, gy, growth,
+       degrees(atan(sinh(pi() * (1.0 - 2.0 * (gy + 0.5) / (256.0 * pow(2.0, z)))))) AS lat,
+       360.0 * (gx + 0.5) / (256.0 * pow(2.0, z)) - 180.0 AS lon
+FROM hot WHERE rank <= 100"""
