@@ -11,6 +11,8 @@ from tessera.operators.growth import growth_cells
 from tessera.plans.terrain import load_kept_tiles
 
 HOTSPOTS = 100
+# Absolute west-east gradient from which a cell counts as steep, metres per pixel.
+STEEP = 150.0
 
 
 def _growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +46,33 @@ def growth_hotspots_top(spark: SparkSession, tables_dir: str) -> DataFrame:
         cell_centre_lat(F.col("gy"), F.col("z")).alias("lat"),
         cell_centre_lon(F.col("gx"), F.col("z")).alias("lon"),
     )
+
+
+def steep_area_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas of steep cells (|west-east gradient| >= 150 m per pixel).
+
+    The area table is written for the map and returned read back.
+    """
+    from tessera.operators.components import connected_areas
+    from tessera.operators.gradient import seamless_gradient
+    from tessera.operators.workdir import fresh_dir
+
+    g = seamless_gradient(load_kept_tiles(spark, tables_dir), "x")
+    steep = g.where(F.col("gradient") >= STEEP).select("z", "gx", "gy", F.col("gradient").alias("value"))
+    areas = connected_areas(spark, steep).withColumnRenamed("max_value", "max_gradient")
+    out = fresh_dir(spark, "steep_area_components")
+    areas.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def growth_kmeans_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six groups of west-east gradients per zoom learned by one-dimensional k-means."""
+    from tessera.operators.gradient import seamless_gradient
+    from tessera.operators.kmeans import lloyd
+
+    g = seamless_gradient(load_kept_tiles(spark, tables_dir), "x").select("z", "gradient")
+    res = lloyd(spark, g, "z", "gradient", k=6)
+    return res.select(
+        F.col("z").cast("int"), F.col("group_id").cast("int"), "centre",
+        F.col("n_cells").cast("bigint"), F.col("min_v").alias("min_g"), F.col("max_v").alias("max_g"),
+    )
