@@ -38,9 +38,11 @@ def growth_hotspots_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rank filter lets Spark keep only the best rows of each task before
     the per-zoom exchange, so no zoom's cells meet in one task.
     """
-    g = _growth(spark, tables_dir).where(F.col("growth").isNotNull())
-    w = Window.partitionBy("z").orderBy(F.desc("growth"), F.asc("gy"), F.asc("gx"))
+    g = _growth(spark, tables_dir)
+    # NULL growth sorts last, so ranks of defined values are unaffected by it
+    w = Window.partitionBy("z").orderBy(F.desc_nulls_last("growth"), F.asc("gy"), F.asc("gx"))
     top = g.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= HOTSPOTS)
+    top = top.where(F.col("growth").isNotNull())
     return top.select(
         F.col("z").cast("int"), F.col("rank").cast("int"), "gx", "gy", "growth",
         cell_centre_lat(F.col("gy"), F.col("z")).alias("lat"),
