@@ -3,10 +3,8 @@
 1. Inside each tile, cells are labelled with the smallest cell of their
    local area (numpy, one tile per group, at most 65,536 cells).
 2. Local areas that touch across a tile border become graph edges.
-3. Areas spanning tiles are merged with alternating large-star and
-   small-star rounds (Kiveris et al., "Connected Components in MapReduce
-   and Beyond", 2014), each round a grouped exchange of the edges only;
-   lineage is cut by writing every round to the shared work folder.
+3. Areas spanning tiles are merged as the connected components of those
+   edges (`tessera.operators.graph`).
 4. Per-area sums, minima and maxima are combined from local summaries.
 
 Node ids are (gy << 32) | gx of an area's first cell, so the smallest id of
@@ -21,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.elevation import TILE_SIZE
-from tessera.operators.workdir import fresh_dir
+from tessera.operators.graph import component_roots
+from tessera.operators.workdir import stored
 
 BIG = np.int64(1) << 62
 
@@ -116,56 +115,13 @@ def border_edges(local: DataFrame) -> DataFrame:
     return east.select(*cols).unionByName(south.select(*cols)).distinct()
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("z", F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select("z", F.col("b").alias("u"), F.col("a").alias("v"))
-    ).where(F.col("u") != F.col("v")).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("z", "u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return e.join(m, ["z", "u"]).where(F.col("v") > F.col("u")).select(
-        "z", F.col("v").alias("a"), F.col("m").alias("b")
-    )
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    low = e.where(F.col("v") <= F.col("u"))
-    m = low.groupBy("z", "u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    moved = low.join(m, ["z", "u"]).select("z", F.col("v").alias("a"), F.col("m").alias("b"))
-    own = m.select("z", F.col("u").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(own)
-
-
-def merge_nodes(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(z, node, root): every node joined to the smallest node of its component."""
-    work = fresh_dir(spark, "components")
-    e = _both_ways(edges)
-    path = f"{work}/round-0"
-    e.write.parquet(path)
-    e = spark.read.parquet(path)
-    for r in range(1, max_rounds + 1):
-        nxt = _both_ways(_small_star(_both_ways(_large_star(e))))
-        path = f"{work}/round-{r}"
-        nxt.write.parquet(path)
-        nxt = spark.read.parquet(path)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    roots = e.groupBy("z", "u").agg(F.least(F.min("v"), F.first("u")).alias("root"))
-    return roots.select("z", F.col("u").alias("node"), "root")
-
-
 def connected_areas(spark: SparkSession, cells: DataFrame) -> DataFrame:
     """z, first_gx, first_gy, n_cells, extents and max value per connected area.
 
     `cells` holds the marked cells: z, gx, gy, value.
     """
-    work = fresh_dir(spark, "areas-local")
-    local_areas(cells).write.parquet(work)
-    local = spark.read.parquet(work)
-    roots = merge_nodes(spark, border_edges(local))
+    local = stored(local_areas(cells), "areas-local")
+    roots = component_roots(border_edges(local), by=("z",))
     areas = local.where(F.col("kind") == "area").join(roots, ["z", "node"], "left").withColumn(
         "root", F.coalesce("root", "node")
     )

@@ -1,10 +1,10 @@
 """Shared output folders under the cluster's checkpoint directory.
 
-Jobs that write tables (stores, quarantines, retry lists, stream state)
-write below the folder the session names in `spark.checkpoint.dir`, which
-every executor can reach; when none is named, below the session's
-warehouse folder, the other location a cluster shares. Each run takes a
-fresh sub-folder.
+Jobs that write tables (stores, quarantines, retry lists, stream state,
+intermediate rounds) write below the folder the session names in
+`spark.checkpoint.dir`, which every executor can reach. A local session may
+leave it unset; its warehouse folder is used then. Each run takes a fresh
+sub-folder.
 """
 
 from __future__ import annotations
@@ -12,20 +12,36 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path `<checkpoint root>/tessera/<name>/<run id>`."""
     return os.path.join(checkpoint_root(spark), "tessera", name, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new shared folder and read it back: computed once, with its lineage cut.
+
+    The shuffle files of the write are dropped at its end, as nothing reads them again.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
