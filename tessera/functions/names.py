@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A path ends in three digit groups joined by '-' or '/', then '.png'.
-TILE_NAME_PATTERN = r"([0-9]+)[-/]([0-9]+)[-/]([0-9]+)\.png$"
+TILE_NAME_PATTERN = r"([0-9]+)[-/]([0-9]+)[-/]([0-9]+)\.png\z"
 
 # Remote object keys of the tile store.
-OBJECT_KEY_PATTERN = r"^terrarium/([0-9]+)/([0-9]+)/([0-9]+)\.png$"
+OBJECT_KEY_PATTERN = r"^terrarium/([0-9]+)/([0-9]+)/([0-9]+)\.png\z"
 OBJECT_KEY_FORMAT = "terrarium/%d/%d/%d.png"
 LOCAL_NAME_FORMAT = "%d-%d-%d.png"
 CANONICAL_NAME_FORMAT = "%d-%02d-%02d.png"

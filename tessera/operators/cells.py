@@ -23,6 +23,7 @@ from tessera.functions.elevation import (
     terrarium,
     unpack_rgb,
 )
+from tessera.operators.tilepass import CELL_FIELDS, cells, clamped, per_tile
 
 
 def _i() -> Column:
@@ -100,7 +101,7 @@ def rgb_pixels(tiles: DataFrame) -> DataFrame:
 
 def elevation_cells(tiles: DataFrame, carry: Sequence[str] = ("z", "x", "y")) -> DataFrame:
     """Carried columns, px, py, gx, gy, elevation and clamped height per pixel."""
-    px = world_xy(explode_pixels(tiles, carry))
-    keep = [*carry, "px", "py", "gx", "gy"]
-    cells = decode(px, keep, {"c": 0}, elevations=True)
-    return cells.select(*keep, F.col("e_c").alias("elevation"), F.col("h_c").alias("height"))
+    def make(elevation, x, y):
+        return cells(x, y) | {"elevation": elevation.ravel(), "height": clamped(elevation).ravel()}
+
+    return per_tile(tiles, carry, f"{CELL_FIELDS}, elevation double, height double", make)

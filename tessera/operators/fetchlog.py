@@ -58,9 +58,14 @@ def tile_states(attempts: DataFrame) -> DataFrame:
     ).withColumn("state", _state(F.col("n_ok"), F.col("n_404")))
 
 
+def utc_hour(time: str) -> Column:
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_seconds(time) - F.pmod(F.unix_seconds(time), F.lit(3600)))
+
+
 def hourly(attempts: DataFrame) -> DataFrame:
     st = F.col("status")
-    return attempts.groupBy(F.date_trunc("hour", "ended_at").alias("hour_start")).agg(
+    return attempts.groupBy(utc_hour("ended_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_attempts"),
         F.count(F.when(st == 200, 1)).alias("n_ok"),
         F.count(F.when(st == 404, 1)).alias("n_not_found"),

@@ -16,11 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.classes import GRADIENT_BOUNDS, gradient_class
 from tessera.functions.elevation import TILE_SIZE
 from tessera.operators.cells import decode, explode_pixels, world_xy
+from tessera.operators.tilepass import CELL_FIELDS, cells, clamped, class_counts, per_tile
 
 LAST = TILE_SIZE - 1
 
@@ -41,6 +44,45 @@ def _axis(axis: str) -> tuple[str, str, str, int]:
     raise ValueError(f"axis must be 'x' or 'y', not {axis!r}")
 
 
+def _picked(axis: str, inner: bool) -> dict[str, slice | list[int]]:
+    """Columns or rows of a tile with both neighbours inside it, or its two edge lines."""
+    return {"columns" if axis == "x" else "rows": slice(1, LAST) if inner else [0, LAST]}
+
+
+def inner_gradient(height: np.ndarray, axis: str) -> np.ndarray:
+    """Signed central differences away from the tile's edges."""
+    return (height[:, 2:] - height[:, :-2]) / 2 if axis == "x" else (height[2:] - height[:-2]) / 2
+
+
+def edge_gradient(tiles: DataFrame, axis: str, scope: Sequence[str] = ()) -> DataFrame:
+    """scope, z, x, y, px, py, gx, gy, elevation, height and signed d of the cells at tile edges across `axis`."""
+    along, across, tile_idx, _ = _axis(axis)
+    carry = [*scope, "z", "x", "y"]
+    keep = [*carry, "px", "py", "gx", "gy"]
+
+    def make(elevation, x, y):
+        height = clamped(elevation)
+        edge, inward = ((np.s_[:, [0, LAST]], np.s_[:, [1, LAST - 1]]) if axis == "x"
+                        else (np.s_[[0, LAST]], np.s_[[1, LAST - 1]]))
+        return cells(x, y, **_picked(axis, False)) | {
+            "elevation": elevation[edge].ravel(), "height": height[edge].ravel(), "inward": height[inward].ravel()}
+
+    edge = per_tile(tiles, carry, f"{CELL_FIELDS}, elevation double, height double, inward double", make)
+    # both cells facing one seam share its index
+    edge = edge.withColumn("seam", F.col(tile_idx) + F.when(F.col(along) == 0, 0).otherwise(1))
+    pos = "gx" if axis == "x" else "gy"
+    w = Window.partitionBy(*scope, "z", across, "seam").orderBy(pos)
+    prev_h = F.when(F.lag(pos).over(w) == F.col(pos) - 1, F.lag("height").over(w))
+    next_h = F.when(F.lead(pos).over(w) == F.col(pos) + 1, F.lead("height").over(w))
+    edge = edge.select(*keep, "elevation", "height", "inward", prev_h.alias("before"), next_h.alias("after"))
+    return edge.select(
+        *keep, "elevation", "height",
+        F.when(F.col(along) == 0, central(F.col("inward"), F.col("before"), F.col("height")))
+        .otherwise(central(F.col("after"), F.col("inward"), F.col("height")))
+        .alias("d"),
+    )
+
+
 def seamless_gradient(
     tiles: DataFrame,
     axis: str = "x",
@@ -55,61 +97,47 @@ def seamless_gradient(
     Returns scope columns plus z, x, y, px, py, gx, gy, elevation, height,
     gradient (absolute unless `signed`).
     """
-    along, across, tile_idx, step = _axis(axis)
-    carry = list(scope) + ["z", "x", "y"]
-
-    keep = [*carry, "px", "py", "gx", "gy"]
-    inner = world_xy(explode_pixels(tiles, carry).where(F.col(along).between(1, LAST - 1)))
-    inner = decode(inner, keep, {"c": 0, "next": step, "prev": -step}, elevations=True)
-    inner = inner.select(
-        *keep, F.col("e_c").alias("elevation"), F.col("h_c").alias("height"),
-        central(F.col("h_next"), F.col("h_prev"), F.col("h_c")).alias("d"),
-    )
+    def make(elevation, x, y):
+        height, own = clamped(elevation), np.s_[:, 1:LAST] if axis == "x" else np.s_[1:LAST]
+        return cells(x, y, **_picked(axis, True)) | {
+            "elevation": elevation[own].ravel(), "height": height[own].ravel(), "d": inner_gradient(height, axis).ravel()}
 
-    edges_kw = {"columns": [0, LAST]} if axis == "x" else {"rows": [0, LAST]}
-    edge = world_xy(explode_pixels(tiles, carry, **edges_kw))
-    is_first = F.col(along) == 0
-    # both cells facing one seam share its index
-    edge = edge.withColumn("seam", F.col(tile_idx) + F.when(is_first, 0).otherwise(1))
-    # the neighbour inside the tile is one step in from the edge
-    inward = F.when(is_first, F.lit(step)).otherwise(F.lit(-step))
-    edge = decode(edge, [*keep, "seam"], {"c": 0, "in": inward}, elevations=True).select(
-        *keep, "seam", F.col("e_c").alias("elevation"), F.col("h_c").alias("height"),
-        F.col("h_in").alias("inward"),
-    )
-    pos = "gx" if axis == "x" else "gy"
-    w = Window.partitionBy(*scope, "z", across, "seam").orderBy(pos)
-    prev_h = F.when(F.lag(pos).over(w) == F.col(pos) - 1, F.lag("height").over(w))
-    next_h = F.when(F.lead(pos).over(w) == F.col(pos) + 1, F.lead("height").over(w))
-    edge = edge.select(*keep, "elevation", "height", "inward", prev_h.alias("before"), next_h.alias("after"))
-    first = F.col(along) == 0
-    edge = edge.select(
-        *keep, "elevation", "height",
-        F.when(first, central(F.col("inward"), F.col("before"), F.col("height")))
-        .otherwise(central(F.col("after"), F.col("inward"), F.col("height")))
-        .alias("d"),
-    )
-    both = inner.unionByName(edge)
+    inner = per_tile(tiles, [*scope, "z", "x", "y"], f"{CELL_FIELDS}, elevation double, height double, d double", make)
+    both = inner.unionByName(edge_gradient(tiles, axis, scope))
     grad = F.col("d") if signed else F.abs(F.col("d"))
     return both.select(*scope, *OUT[:-1], grad.alias("gradient"))
 
 
+def seamless_class_counts(tiles: DataFrame, axis: str = "x", land_only: bool = False, scope: Sequence[str] = ("z",)) -> DataFrame:
+    """scope, class_id and n_cells of the seamless absolute gradient.
+
+    Tiles count their inner cells; only edge cells become rows. `scope` must
+    tell zooms apart, and neighbours are looked up within it.
+    """
+    def values(elevation):
+        own = elevation[:, 1:LAST] if axis == "x" else elevation[1:LAST]
+        found = np.abs(inner_gradient(clamped(elevation), axis))
+        return found[own > 0] if land_only else found
+
+    edge = edge_gradient(tiles, axis, [c for c in scope if c != "z"])
+    edge = edge.where(F.col("elevation") > 0) if land_only else edge
+    edge = edge.select(*scope, gradient_class(F.abs("d")).alias("class_id"), F.lit(1).cast("long").alias("n"))
+    both = class_counts(tiles, GRADIENT_BOUNDS, values, scope).unionByName(edge)
+    return both.groupBy(*scope, "class_id").agg(F.sum("n").alias("n_cells"))
+
+
+def own_gradient(elevation: np.ndarray, axis: str) -> np.ndarray:
+    """Absolute gradient of a tile on its own: one-sided at its edges."""
+    return np.abs(np.gradient(clamped(elevation), axis=1 if axis == "x" else 0))
+
+
 def tile_gradient(tiles: DataFrame, axis: str = "y", carry: Sequence[str] = ("z", "x", "y")) -> DataFrame:
     """Gradient along `axis` of every tile on its own: one-sided at its edges."""
-    along, _, _, step = _axis(axis)
-    cells = world_xy(explode_pixels(tiles, carry))
-    keep = [*carry, "px", "py", "gx", "gy"]
-    first = F.col(along) == 0
-    last = F.col(along) == LAST
-    # one-sided at the tile's edges: the missing side reads the cell itself
-    ahead = F.when(last, F.lit(0)).otherwise(F.lit(step))
-    behind = F.when(first, F.lit(0)).otherwise(F.lit(-step))
-    cells = decode(cells, keep, {"c": 0, "next": ahead, "prev": behind}, elevations=True)
-    h, nxt, prv = F.col("h_c"), F.col("h_next"), F.col("h_prev")
-    d = F.when(first | last, nxt - prv).otherwise((nxt - prv) / 2.0)
-    return cells.select(
-        *keep, F.col("e_c").alias("elevation"), h.alias("height"), F.abs(d).alias("gradient"),
-    )
+    def make(elevation, x, y):
+        return cells(x, y) | {"elevation": elevation.ravel(), "height": clamped(elevation).ravel(),
+                              "gradient": own_gradient(elevation, axis).ravel()}
+
+    return per_tile(tiles, carry, f"{CELL_FIELDS}, elevation double, height double, gradient double", make)
 
 
 def seam_differences(tiles: DataFrame, axis: str = "y") -> DataFrame:

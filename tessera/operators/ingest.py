@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.elevation import TILE_SIZE
 from tessera.functions.names import tile_key
-from tessera.operators.sizing import maybe_broadcast, spread
 
 META_COLUMNS = ["origin", "request_id", "height", "width", "n_channels", "modified_at"]
 
@@ -90,11 +89,9 @@ def tile_winners(accepted: DataFrame) -> DataFrame:
 def with_pixels(meta: DataFrame, files: DataFrame) -> DataFrame:
     """Attach pixel buffers to metadata rows keyed by `origin`.
 
-    The metadata side is broadcast when a bounded count proves it small;
-    otherwise both sides are shuffled on origin.
+    Adaptive execution broadcasts the metadata where it is small.
     """
-    buffers = spread(files.select("origin", "data"))
-    return buffers.join(maybe_broadcast(meta), "origin", "inner")
+    return files.select("origin", "data").join(meta, "origin", "inner")
 
 
 def kept_tile_meta(files: DataFrame, check_length: bool = False) -> DataFrame:

@@ -1,72 +1,78 @@
 """One-dimensional k-means per group (Lloyd's algorithm) on a value histogram.
 
-Values are first reduced to (group, value, count): every round then scans
-distinct values instead of cells, with identical results. Centres start at
-spread quantiles; each round assigns values to the nearest centre (ties to
-the lower: a value exactly between two centres joins the lower group) and
-moves every centre to its members' mean, until the centres stop changing.
-Only the centres (k per group) travel to the driver between rounds.
+Values are whole multiples of a small step, so a group has a bounded number of
+distinct ones and its histogram fits in one task, however many cells it counts.
+Sorted values make every cluster a range, and running sums in whole numbers give
+its mean exactly. Rounds go on until no value changes its cluster; each one
+lowers the total squared distance, so they end. A cluster that loses all its
+values is replaced by splitting the one with the largest squared distance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.workdir import fresh_dir
-
-
-def histogram(cells: DataFrame, group: str, value: str) -> DataFrame:
-    return cells.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _assign(hist: DataFrame, centres: dict, group: str, value: str) -> DataFrame:
-    spark = hist.sparkSession
-    rows = [(g, [float(m) for m in _midpoints(c)]) for g, c in centres.items()]
-    mids = spark.createDataFrame(rows, f"{group} {dict(hist.dtypes)[group]}, mids array<double>")
-    v = F.col(value)
-    return hist.join(F.broadcast(mids), group).withColumn(
-        "group_id", F.size(F.filter("mids", lambda m: v > m)).cast("int")
-    )
-
-
-def _midpoints(c: list[float]) -> list[float]:
-    return [(c[i] + c[i + 1]) / 2.0 for i in range(len(c) - 1)]
-
-
-def lloyd(spark: SparkSession, cells: DataFrame, group: str, value: str, k: int = 6, max_rounds: int = 500) -> DataFrame:
-    """group, group_id, centre, n_cells, min_v, max_v at a k-means fixed point."""
-    path = fresh_dir(spark, "kmeans-histogram")
-    histogram(cells, group, value).write.parquet(path)
-    hist = spark.read.parquet(path)
-    qs = [(2 * j + 1) / (2.0 * k) for j in range(k)]
-    init = hist.groupBy(group).agg(
-        F.percentile_approx(value, F.array(*[F.lit(q) for q in qs]), 10000).alias("c"),
-        F.count(F.lit(1)).alias("n_distinct"),
-    ).collect()
-    centres = {}
-    for row in init:
-        c = sorted(set(float(v) for v in row["c"]))
-        if len(c) < min(k, row["n_distinct"]):
-            extra = hist.where(F.col(group) == row[group]).select(value).distinct().orderBy(value).limit(k).collect()
-            c = sorted(set(c) | {float(r[0]) for r in extra})[:k]
-        centres[row[group]] = c
-    for _ in range(max_rounds):
-        a = _assign(hist, centres, group, value)
-        stats = a.groupBy(group, "group_id").agg(
-            (F.sum(F.col(value) * F.col("n")) / F.sum("n")).alias("centre")
-        ).collect()
-        new: dict = {g: list(c) for g, c in centres.items()}
-        for r in stats:
-            new[r[group]][r["group_id"]] = float(r["centre"])
-        new = {g: sorted(c) for g, c in new.items()}
-        if new == centres:
-            break
-        centres = new
-    a = _assign(hist, centres, group, value)
-    return a.groupBy(group, "group_id").agg(
-        (F.sum(F.col(value) * F.col("n")) / F.sum("n")).alias("centre"),
-        F.sum("n").alias("n_cells"),
-        F.min(value).alias("min_v"),
-        F.max(value).alias("max_v"),
-    )
+# Gradients are half of a difference of heights, which are multiples of 1/256 metre.
+STEPS = 512
+
+
+def _split(cuts: list[int], units: np.ndarray, n: np.ndarray) -> list[int]:
+    """Add a cut at the mean of the range with the largest squared distance that has two values."""
+    def spread(a: int, b: int) -> float:
+        mean = np.average(units[a:b], weights=n[a:b])
+        return float((n[a:b] * (units[a:b] - mean) ** 2).sum())
+
+    a, b = max(((a, b) for a, b in zip(cuts, cuts[1:]) if b - a > 1), key=lambda r: spread(*r))
+    mean = np.average(units[a:b], weights=n[a:b])
+    return sorted([*cuts, min(b - 1, max(a + 1, int(np.searchsorted(units, mean, "right"))))])
+
+
+def fixed_point(units: np.ndarray, n: np.ndarray, k: int) -> list[int]:
+    """Cuts between min(k, len(units)) non-empty ranges of ascending values, each value nearest to its own mean.
+
+    A value exactly between two means belongs to the lower one.
+    """
+    k = min(k, len(units))
+    total, count = np.r_[0, np.cumsum(units * n)].tolist(), np.r_[0, np.cumsum(n)].tolist()
+    shares = np.searchsorted(count[1:], [count[-1] * j // k for j in range(1, k)], "right")
+    cuts = sorted({0, len(units), *(int(s) for s in shares if 0 < s < len(units))})
+    while True:
+        while len(cuts) < k + 1:
+            cuts = _split(cuts, units, n)
+        means = [Fraction(total[b] - total[a], count[b] - count[a]) for a, b in zip(cuts, cuts[1:])]
+        middles = [(low + high) / 2 for low, high in zip(means, means[1:])]
+        new = [0, *(int(np.searchsorted(units, m.numerator // m.denominator, "right")) for m in middles), len(units)]
+        if new == cuts:
+            return cuts
+        cuts = sorted(set(new))
+
+
+def lloyd(cells: DataFrame, group: str, value: str, k: int = 6) -> DataFrame:
+    """group, group_id, centre, n_cells, min_v, max_v at a k-means fixed point; nulls take no part.
+
+    `value` holds multiples of 1 / STEPS. A group with fewer than k distinct
+    values gets one cluster for each.
+    """
+    counts = cells.where(F.col(value).isNotNull()).groupBy(
+        F.col(group).alias("part"), F.round(F.col(value) * STEPS).cast("long").alias("unit")).agg(F.count(F.lit(1)).alias("n"))
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("unit")
+        units, n = rows["unit"].to_numpy(), rows["n"].to_numpy()
+        cuts = fixed_point(units, n, k)
+        ranges = list(zip(cuts, cuts[1:]))
+        return pd.DataFrame({
+            "part": rows["part"].iloc[0], "group_id": range(len(ranges)),
+            "centre": [int((units[a:b] * n[a:b]).sum()) / (int(n[a:b].sum()) * STEPS) for a, b in ranges],
+            "n_cells": [n[a:b].sum() for a, b in ranges],
+            "min_v": [units[a] / STEPS for a, _ in ranges], "max_v": [units[b - 1] / STEPS for _, b in ranges]})
+
+    kind = dict(cells.dtypes)[group]
+    found = counts.groupBy("part").applyInPandas(
+        solve, f"part {kind}, group_id int, centre double, n_cells long, min_v double, max_v double")
+    return found.withColumnRenamed("part", group)

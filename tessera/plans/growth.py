@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.classes import gradient_class
 from tessera.functions.mercator import cell_centre_lat, cell_centre_lon
-from tessera.operators.growth import growth_cells
+from tessera.operators.growth import growth_cells, growth_class_counts
 from tessera.plans.terrain import load_kept_tiles
 
 HOTSPOTS = 100
@@ -26,10 +25,7 @@ def growth_10_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def growth_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells per zoom and growth class of their ten-point mean gradient."""
-    g = _growth(spark, tables_dir).select("z", gradient_class(F.col("growth")).alias("class_id"))
-    return g.groupBy(F.col("z").cast("int").alias("z"), "class_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_cells")
-    )
+    return growth_class_counts(load_kept_tiles(spark, tables_dir))
 
 
 def growth_hotspots_top(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +69,7 @@ def growth_kmeans_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tessera.operators.kmeans import lloyd
 
     g = seamless_gradient(load_kept_tiles(spark, tables_dir), "x").select("z", "gradient")
-    res = lloyd(spark, g, "z", "gradient", k=6)
+    res = lloyd(g, "z", "gradient", k=6)
     return res.select(
         F.col("z").cast("int"), F.col("group_id").cast("int"), "centre",
         F.col("n_cells").cast("bigint"), F.col("min_v").alias("min_g"), F.col("max_v").alias("max_g"),

@@ -8,21 +8,33 @@ DataFrame.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.classes import gradient_class, height_class
+from tessera.functions.classes import GRADIENT_BOUNDS, HEIGHT_BOUNDS, gradient_class, height_class
 from tessera.functions.elevation import TILE_CELLS
 from tessera.operators.cells import elevation_cells as _elevation_cells
 from tessera.operators.cells import rgb_pixels
-from tessera.operators.gradient import seam_differences, seam_steps, seamless_gradient, tile_gradient
+from tessera.operators.gradient import (
+    own_gradient,
+    seam_differences,
+    seam_steps,
+    seamless_class_counts,
+    seamless_gradient,
+    tile_gradient,
+)
 from tessera.operators.ingest import kept_tiles
 from tessera.operators.pooling import block_mean
+from tessera.operators.tilepass import clamped, class_counts, per_tile
 from tessera.sources.tables import TERRAIN_TILES, read_table
 
+# Elevation of pixels without data, and from which on a pixel counts as a spike, in metres.
+VOID, SPIKE = -32768.0, 8000.0
+
 
 def load_kept_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kept_tiles(read_table(spark, tables_dir, TERRAIN_TILES))
+    return kept_tiles(read_table(spark, tables_dir, TERRAIN_TILES), check_length=True)
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,25 +62,15 @@ def elevation_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tile_elevation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per kept tile: elevation range, mean height, sea, void and spike counts.
+    """Per kept tile: elevation range, mean height, sea, void and spike counts."""
+    def summary(e, x, y):
+        found = {"min_elevation": e.min(), "max_elevation": e.max(), "mean_height": clamped(e).sum() / TILE_CELLS,
+                 "n_below_sea": (e < 0).sum(), "n_void": (e == VOID).sum(), "n_high": (e >= SPIKE).sum()}
+        return {c: np.array([v]) for c, v in found.items()}
 
-    Cells of a tile are produced in one task, so the partial aggregate
-    leaves about one row per tile to shuffle.
-    """
-    tiles = load_kept_tiles(spark, tables_dir)
-    cells = _elevation_cells(tiles, carry=("z", "x", "y", "origin"))
-    e = F.col("elevation")
-    return cells.groupBy("z", "x", "y", "origin").agg(
-        F.min(e).alias("min_elevation"),
-        F.max(e).alias("max_elevation"),
-        (F.sum("height") / float(TILE_CELLS)).alias("mean_height"),
-        F.count(F.when(e < 0, 1)).cast("bigint").alias("n_below_sea"),
-        F.count(F.when(e == -32768.0, 1)).cast("bigint").alias("n_void"),
-        F.count(F.when(e >= 8000.0, 1)).cast("bigint").alias("n_high"),
-    ).select(
-        F.col("z").cast("int"), F.col("x").cast("int"), F.col("y").cast("int"), "origin",
-        "min_elevation", "max_elevation", "mean_height", "n_below_sea", "n_void", "n_high",
-    )
+    return per_tile(
+        load_kept_tiles(spark, tables_dir), ["z", "x", "y", "origin"],
+        "min_elevation double, max_elevation double, mean_height double, n_below_sea long, n_void long, n_high long", summary)
 
 
 def height_class_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,8 +82,8 @@ def height_class_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def height_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells per zoom and height class: the height-class map as a table."""
-    cells = _cells(spark, tables_dir).select("z", height_class(F.col("height")).alias("class_id"))
-    return _zoom_counts(cells)
+    counts = class_counts(load_kept_tiles(spark, tables_dir), HEIGHT_BOUNDS, clamped)
+    return counts.groupBy("z", "class_id").agg(F.sum("n").alias("n_cells"))
 
 
 def _pooled(spark: SparkSession, tables_dir: str, edge: str) -> DataFrame:
@@ -135,14 +137,17 @@ def gradient_x_class_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gradient_x_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells per zoom and growth class: the headline growth map as a table."""
-    g = _gradient(spark, tables_dir, "x").select("z", gradient_class(F.col("gradient")).alias("class_id"))
-    return _zoom_counts(g)
+    return seamless_class_counts(load_kept_tiles(spark, tables_dir), "x")
+
+
+def gradient_y_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells per zoom and growth class of the north-to-south gradient across tile borders."""
+    return seamless_class_counts(load_kept_tiles(spark, tables_dir), "y")
 
 
 def land_gradient_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth classes over land only (elevation above 0); sea still feeds gradients."""
-    g = _gradient(spark, tables_dir, "x").where(F.col("elevation") > 0)
-    return _zoom_counts(g.select("z", gradient_class(F.col("gradient")).alias("class_id")))
+    return seamless_class_counts(load_kept_tiles(spark, tables_dir), "x", land_only=True)
 
 
 def tile_gradient_y_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +158,8 @@ def tile_gradient_y_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tile_gradient_y_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells per zoom and growth class of the per-tile north-to-south gradient."""
-    g = tile_gradient(load_kept_tiles(spark, tables_dir), "y")
-    return _zoom_counts(g.select("z", gradient_class(F.col("gradient")).alias("class_id")))
+    counts = class_counts(load_kept_tiles(spark, tables_dir), GRADIENT_BOUNDS, lambda e: own_gradient(e, "y"))
+    return counts.groupBy("z", "class_id").agg(F.sum("n").alias("n_cells"))
 
 
 def seam_gradient_differences(spark: SparkSession, tables_dir: str) -> DataFrame:

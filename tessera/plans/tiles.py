@@ -15,7 +15,6 @@ from tessera.operators.ingest import (
     kept_tiles,
     quarantine,
 )
-from tessera.operators.sizing import maybe_broadcast
 from tessera.operators.workdir import fresh_dir
 from tessera.sources.tables import TERRAIN_TILES, read_table
 
@@ -31,9 +30,9 @@ def tile_key_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_tile_store(kept: DataFrame, path: str) -> None:
-    """Kept tiles with their pixel bytes, partitioned by zoom and sorted by tile."""
+    """Kept tiles with their pixel bytes, partitioned by zoom and split into files by tile range."""
     (
-        kept.repartition("z")
+        kept.repartitionByRange("z", "x", "y")
         .sortWithinPartitions("z", "x", "y")
         .write.partitionBy("z")
         .parquet(path)
@@ -81,7 +80,7 @@ def tile_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     hashed = (
         files.select("origin", "data")
-        .join(maybe_broadcast(dup_files), "origin")
+        .join(dup_files, "origin")
         .select("z", "x", "y", bgr_digest(F.col("data"), F.col("n_channels")).alias("digest"))
     )
     same = hashed.groupBy("z", "x", "y").agg((F.countDistinct("digest") == 1).alias("same_pixels"))
@@ -103,7 +102,7 @@ def tile_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     meta = kept_tile_meta(_files(spark, tables_dir)).select("z", "x", "y")
     ext = _extent(meta)
     n_rows = F.col("y_max") - F.col("y_min") + 1
-    return meta.join(maybe_broadcast(ext), "z").select(
+    return meta.join(ext, "z").select(
         "z", "x", "y",
         (F.col("x") - F.col("x_min")).alias("col"),
         (F.col("y") - F.col("y_min")).alias("row"),

@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.fetchlog import LOG_COLUMNS
+from tessera.operators.fetchlog import LOG_COLUMNS, utc_hour
 from tessera.sources.tables import FETCH_LOG
 from tessera.streaming.upsert import current, versions, write_batch
 
@@ -71,7 +71,7 @@ def status_table(spark: SparkSession, out: str) -> DataFrame:
 def _hour_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
     seen_table = os.path.join(out, "seen")
     rows = batch.select(*LOG_COLUMNS).dropDuplicates(["attempt_id"]).withColumn(
-        "hour_start", F.date_trunc("hour", "ended_at")
+        "hour_start", utc_hour("ended_at")
     )
     seen = versions(spark, seen_table, before=batch_id)
     if seen is not None:

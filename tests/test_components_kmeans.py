@@ -72,7 +72,7 @@ def test_kmeans_fixed_point(spark):
     vals = [round(rnd.expovariate(0.1) * 512) / 512 for _ in range(3000)] + [0.0] * 500
     rows = [(9, v) for v in vals] + [(10, float(v)) for v in (1, 2, 3)]
     df = spark.createDataFrame(rows, "z int, g double")
-    res = {(r.z, r.group_id): r for r in lloyd(spark, df, "z", "g", k=6).collect()}
+    res = {(r.z, r.group_id): r for r in lloyd(df, "z", "g", k=6).collect()}
     centres = sorted((gid, r.centre) for (z, gid), r in res.items() if z == 9)
     assert len(centres) == 6
     c = [v for _, v in centres]
