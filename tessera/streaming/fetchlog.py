@@ -7,8 +7,8 @@ is ever dropped for lateness, so nothing relies on a watermark:
   set of attempt ids per tile de-duplicates copies; it stays small because
   a tile has only a handful of attempts.
 * Hourly counts de-duplicate each micro-batch against the attempts already
-  seen in the same hours (copies share ended_at, hence the hour), stored
-  partitioned by hour so only those hours are read, and add the new
+  seen in the same hours (copies share ended_at, hence the hour), stored in
+  folders by hour so that only those hours need reading, and add the new
   attempts' counts to per-hour deltas.
 """
 
@@ -20,20 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.fetchlog import LOG_COLUMNS, utc_hour
-from tessera.sources.tables import FETCH_LOG
 from tessera.streaming.upsert import current, versions, write_batch
 
 TILE_KEY = ["request_id", "object_key"]
 
 
-def log_stream(spark: SparkSession, folder: str, pattern: str = f"{FETCH_LOG}.parquet", max_files: int | None = None) -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
 def status_updates(stream: DataFrame) -> DataFrame:
     latest = F.max(F.struct("started_at", "attempt_id", "status"))
     return stream.groupBy(*TILE_KEY).agg(
@@ -57,7 +48,7 @@ def run_status_stream(spark: SparkSession, stream: DataFrame, out: str, once: bo
         status_updates(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(out, "checkpoint"))
-        .foreachBatch(lambda df, i: write_batch(df, table, i))
+        .foreachBatch(lambda df, i: write_batch(df, table, i, TILE_KEY))
     )
     if once:
         writer = writer.trigger(availableNow=True)
@@ -70,16 +61,13 @@ def status_table(spark: SparkSession, out: str) -> DataFrame:
 
 def _hour_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
     seen_table = os.path.join(out, "seen")
-    rows = batch.select(*LOG_COLUMNS).dropDuplicates(["attempt_id"]).withColumn(
-        "hour_start", utc_hour("ended_at")
-    )
+    rows = batch.select(*LOG_COLUMNS).dropDuplicates(["attempt_id"]).withColumn("hour_start", utc_hour("ended_at"))
+    rows = rows.withColumn("hour", F.unix_seconds("hour_start"))
     seen = versions(spark, seen_table, before=batch_id)
     if seen is not None:
-        hours = rows.select("hour_start").distinct()
-        seen = seen.join(F.broadcast(hours), "hour_start", "left_semi").select("attempt_id")
-        rows = rows.join(seen, "attempt_id", "left_anti")
+        rows = rows.join(seen.select("hour", "attempt_id"), ["hour", "attempt_id"], "left_anti")
     rows = rows.persist()
-    write_batch(rows.select("attempt_id", "hour_start"), seen_table, batch_id)
+    write_batch(rows.select("attempt_id", "hour"), seen_table, batch_id, by=["hour"])
     st = F.col("status")
     deltas = rows.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("n_attempts"),

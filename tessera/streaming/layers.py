@@ -1,76 +1,57 @@
 """Incremental maintenance of the stored west-to-east growth-class layer.
 
-When tiles arrive or are replaced, only these cells can change: every cell
-of an arrived tile, and the edge column of its west and east neighbours
-that faces it (their one-sided gradient may become central). Those cells
-are recomputed from the arrived tiles and their neighbours' buffers, and
-merged into the stored layer by cell key; a replaced tile's old cells are
-overwritten because they share its cell keys. Each merge writes a new
-version of the layer.
+When tiles arrive or are replaced, only their own cells and the facing edges of
+their west and east neighbours can change. Each micro-batch keeps the winning
+file of every tile key with its pixels, computes the layer anew for changed tiles
+and those neighbours, and writes them as new versions of these tiles. All other
+stored tiles stay as they are, and old versions of replaced tiles are no longer
+read. The result always equals a full computation over the files so far.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.classes import gradient_class
-from tessera.functions.elevation import TILE_SIZE
 from tessera.operators.gradient import seamless_gradient
-from tessera.operators.ingest import kept_tile_meta, with_pixels
-from tessera.operators.sizing import maybe_broadcast
-
-CELL_KEY = ["z", "gx", "gy"]
-LAYER_COLUMNS = ["z", "gx", "gy", "gradient", "class_id"]
-
+from tessera.operators.ingest import META_COLUMNS, reject_reason, with_key
+from tessera.streaming.tiles import KEY, merge_files
+from tessera.streaming.upsert import current, versions, write_batch
 
-def layer_of(tiles: DataFrame) -> DataFrame:
-    g = seamless_gradient(tiles, "x")
-    return g.select(
-        F.col("z").cast("int").alias("z"), "gx", "gy", "gradient",
-        gradient_class(F.col("gradient")).alias("class_id"),
-    )
+CELL_COLUMNS = ["gx", "gy", "gradient", "class_id"]
 
 
-def changed_cells(files: DataFrame, changed: DataFrame) -> DataFrame:
-    """Recomputed layer rows for tiles `changed` (z, x, y) given all `files` so far."""
-    meta = kept_tile_meta(files)
-    near = changed.select("z", "x", "y").unionByName(
-        changed.select("z", (F.col("x") - 1).alias("x"), "y")
-    ).unionByName(changed.select("z", (F.col("x") + 1).alias("x"), "y")).distinct()
-    wanted = meta.join(near, ["z", "x", "y"], "left_semi")
-    tiles = with_pixels(wanted, files)
-    g = seamless_gradient(tiles, "x")
-    ch = maybe_broadcast(changed.select("z", "x", "y").withColumn("own", F.lit(True)))
-    last = TILE_SIZE - 1
-    # the neighbours' edge columns facing a changed tile
-    west_of = ch.select("z", (F.col("x") - 1).alias("x"), "y", F.lit(last).alias("edge_px"))
-    east_of = ch.select("z", (F.col("x") + 1).alias("x"), "y", F.lit(0).alias("edge_px"))
-    edges = maybe_broadcast(west_of.unionByName(east_of))
-    own = g.join(ch, ["z", "x", "y"], "left_semi")
-    facing = g.join(edges, ["z", "x", "y"]).where(F.col("px") == F.col("edge_px")).drop("edge_px")
-    both = own.unionByName(facing.select(*own.columns))
-    return both.select(
-        F.col("z").cast("int").alias("z"), "gx", "gy", "gradient",
-        gradient_class(F.col("gradient")).alias("class_id"),
-    ).dropDuplicates(CELL_KEY)
+def _near(tiles: DataFrame, reach: int) -> DataFrame:
+    """Keys of the tiles and of those up to `reach` columns west or east of them."""
+    steps = F.explode(F.array(*[F.lit(k) for k in range(-reach, reach + 1)]))
+    return tiles.select("z", "x", "y", steps.alias("step")).select("z", (F.col("x") + F.col("step")).alias("x"), "y").distinct()
 
 
-def merge_layer(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored layer with `updates` replacing rows of the same cell key."""
-    keep = stored.join(updates.select(*CELL_KEY), CELL_KEY, "left_anti")
-    return keep.select(*LAYER_COLUMNS).unionByName(updates.select(*LAYER_COLUMNS))
+def layer_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch of tile files into the layer below `out`."""
+    files, layer = os.path.join(out, "tiles"), os.path.join(out, "layer")
+    accepted = with_key(batch.select(*META_COLUMNS, "data")).where(reject_reason(True).isNull())
+    merge_files(spark, files, batch_id, accepted, ["n_channels", "data"])
+    landed = spark.read.parquet(files).where(F.col("batch_id") == batch_id).select(*KEY, "origin")
+    changed = landed.join(accepted.select(*KEY, "origin"), [*KEY, "origin"], "left_semi")
+    # a neighbour's other edge needs the tile beyond it
+    tiles = current(spark, files, KEY, before=batch_id + 1, wanted=_near(changed, 2))
+    cells = seamless_gradient(tiles, "x").join(_near(changed, 1), KEY, "left_semi")
+    write_batch(cells.select(*KEY, "gx", "gy", "gradient", gradient_class(F.col("gradient")).alias("class_id")), layer, batch_id)
 
 
-def apply_arrivals(spark: SparkSession, stored_path: str, files: DataFrame, arrived: DataFrame, out_path: str) -> DataFrame:
-    """Merge the tiles of `arrived` file rows into the layer at `stored_path`.
+def run_layer_stream(spark: SparkSession, stream: DataFrame, out: str, once: bool = True):
+    """Start (or resume, from `out`/checkpoint) the upkeep of the layer over a stream of tile files."""
+    writer = stream.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(
+        lambda df, i: layer_batch(spark, out, df, i))
+    return (writer.trigger(availableNow=True) if once else writer).start()
 
-    `files` holds every file row landed so far (including `arrived`); the
-    new version is written to `out_path` and returned read back.
-    """
-    from tessera.operators.ingest import accepted_files
 
-    changed = accepted_files(arrived).select("z", "x", "y").distinct()
-    merged = merge_layer(spark.read.parquet(stored_path), changed_cells(files, changed))
-    merged.write.parquet(out_path)
-    return spark.read.parquet(out_path)
+def layer_table(spark: SparkSession, out: str) -> DataFrame:
+    """z, gx, gy, gradient, class_id of every cell: each tile's newest version."""
+    cells = versions(spark, os.path.join(out, "layer"))
+    newest = cells.groupBy(*KEY).agg(F.max("batch_id").alias("batch_id"))
+    return cells.join(newest, [*KEY, "batch_id"], "left_semi").select(F.col("z").cast("int"), *CELL_COLUMNS)

@@ -14,58 +14,46 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.classes import gradient_class
-from tessera.operators.gradient import tile_gradient
+from tessera.functions.classes import GRADIENT_BOUNDS
+from tessera.operators.gradient import own_gradient
 from tessera.operators.ingest import META_COLUMNS, reject_reason, with_key
-from tessera.sources.tables import TERRAIN_TILES
+from tessera.operators.tilepass import class_counts as count_classes
 from tessera.streaming.upsert import current, write_batch
 
 KEY = ["z", "x", "y"]
 
 
-def tile_stream(spark: SparkSession, folder: str, pattern: str = f"{TERRAIN_TILES}.parquet", max_files: int | None = None) -> DataFrame:
-    """Tile file rows of a folder as a stream; new files are new batches."""
-    schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
 def _order(df: DataFrame):
     return F.struct((-F.unix_micros("modified_at")).alias("t"), F.col("origin").alias("o"))
 
 
-def _merge(spark: SparkSession, table: str, batch_id: int, updates: DataFrame, extra: list[str]) -> None:
+def merge_files(spark: SparkSession, table: str, batch_id: int, updates: DataFrame, extra: list[str]) -> None:
     """Combine this batch's accepted files with the stored winners of their keys."""
     cols = ["origin", "request_id", "modified_at", *extra]
     fresh = updates.select(*KEY, *cols, F.lit(1).cast("bigint").alias("n_versions"))
-    before = current(spark, table, KEY, before=batch_id)
+    before = current(spark, table, KEY, before=batch_id, wanted=fresh.select(*KEY).distinct())
     if before is not None:
-        old = before.join(fresh.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, *cols, "n_versions")
-        fresh = fresh.unionByName(old)
+        fresh = fresh.unionByName(before.select(*KEY, *cols, "n_versions"))
     best = F.min(F.struct(_order(fresh).alias("k"), *[F.col(c) for c in cols]))
     merged = fresh.groupBy(*KEY).agg(best.alias("w"), F.sum("n_versions").alias("n_versions")).select(
         *KEY, *[F.col(f"w.{c}").alias(c) for c in cols], "n_versions"
     )
-    write_batch(merged, table, batch_id)
+    write_batch(merged, table, batch_id, KEY)
 
 
 def ingest_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int, histograms: bool = False) -> None:
-    checked = with_key(batch.select(*META_COLUMNS, "data")).withColumn("reason", reject_reason(False))
+    checked = with_key(batch.select(*META_COLUMNS, "data")).withColumn("reason", reject_reason(True))
     rejected = checked.where(F.col("reason").isNotNull()).select("origin", "reason")
     write_batch(rejected, os.path.join(out, "quarantine"), batch_id)
     accepted = checked.where(F.col("reason").isNull())
     extra: list[str] = []
     if histograms:
         # per-file class histogram of the per-tile north-south gradient
-        g = tile_gradient(accepted, "y", carry=("origin", "z", "x", "y"))
-        hist = g.groupBy("origin", gradient_class(F.col("gradient")).alias("class_id")).agg(
-            F.count(F.lit(1)).alias("n")
-        ).groupBy("origin").agg(F.collect_list(F.struct("class_id", "n")).alias("hist"))
+        counts = count_classes(accepted, GRADIENT_BOUNDS, lambda e: own_gradient(e, "y"), carry=("origin",))
+        hist = counts.groupBy("origin").agg(F.collect_list(F.struct("class_id", "n")).alias("hist"))
         accepted = accepted.join(hist, "origin")
         extra = ["hist"]
-    _merge(spark, os.path.join(out, "tiles"), batch_id, accepted.drop("data"), extra)
+    merge_files(spark, os.path.join(out, "tiles"), batch_id, accepted.drop("data"), extra)
 
 
 def run_tile_stream(
