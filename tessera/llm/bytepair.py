@@ -25,7 +25,7 @@ from tessera.llm.ordering import texts_of
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
-CACHE_PIECES = 500_000
+CACHE_PIECES = 300_000
 IDS_SCHEMA = "doc_id long, ids array<int>"
 
 

@@ -114,9 +114,8 @@ def train(docs: DataFrame, ratings: DataFrame, grade: str, max_rows: int = MAX_T
         if len(np.unique(grades)) < 2:
             return
         lists = rows["features"].combine_chunks()
-        doc = np.repeat(np.arange(len(grades)), np.array(lists.value_lengths()))
-        weights, thresholds = fit(doc, np.array(lists.flatten(), np.int64),
-                                  np.array(rows["values"].combine_chunks().flatten(), np.float64), grades)
+        doc = np.repeat(np.arange(len(grades), dtype=np.int32), np.array(lists.value_lengths()))
+        weights, thresholds = fit(doc, np.array(lists.flatten()), np.array(rows["values"].combine_chunks().flatten()), grades)
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.r_[-np.arange(len(thresholds)) - 1, used]), pa.array(np.r_[thresholds, weights[used]])],

@@ -32,6 +32,7 @@ from tessera.llm.textbatch import mix
 BLOCK_IDS = 1 << 20
 BLOCK_DOCS = 1 << 14
 KEYS_PER_INDEX = 20_000
+SLICE_ROWS = 512
 
 BLOCK_SCHEMA = ("range int, block int, width int, n_ids long, ids binary, "
                 "docs array<struct<key:long,copy:int,offset:long,length:long>>")
@@ -76,7 +77,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                                             "ids": b"".join(ids), "docs": docs}], _arrow_blocks())
 
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (r for at in range(0, batch.num_rows, SLICE_ROWS) for r in batch.slice(at, SLICE_ROWS).to_pylist()):
             size = len(row["ids"]) // width
             if docs and (row["range"] != number or at + size > BLOCK_IDS or len(docs) == BLOCK_DOCS):
                 yield written()
@@ -122,7 +123,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer_file)
         narrow = max(end_id, encoder.tokenizer.get_vocab_size() - 1) < 1 << 16
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             ids = [np.frombuffer(encoder.encode(t.as_py()), "<u4") for t in batch["text"]]
             ids = [np.append(i, end_id).astype("<u2" if narrow else "<u4").tobytes() for i in ids]
             width = pa.array(np.full(len(ids), 2 if narrow else 4, np.int32))

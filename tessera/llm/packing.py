@@ -24,6 +24,7 @@ from tessera.llm.ordering import texts_of
 from tessera.llm.pieces import piece_encoder
 from tessera.operators.workdir import stored
 
+SLICE_ROWS = 512
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
 
@@ -37,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = piece_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py()) + end
@@ -48,8 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
                     row = (doc_id, piece, start, stop - start, zlib.crc32(own), part, seen[stop - start])
                     rows.append((*row, np.frombuffer(own, "<i4")) if keep_ids else row)
                     seen[stop - start] += 1
-            columns = list(zip(*rows)) or [()] * (7 + keep_ids)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
     fields = [pa.field(c.split()[0], kind) for c, kind in zip(PIECE_SCHEMA.split(", "), kinds)]

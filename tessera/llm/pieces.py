@@ -22,7 +22,7 @@ UNUSUAL_SPACE = re.compile(
     "[\x0b\x0c\x1c-\x1f\x85  ᠎ -‏ -  -⁤　﻿]")
 SENTENCE_MARKS = ".,;:!?"
 LAST_SIMPLE_LETTER = "\u017f"  # up to here composed letters and lower case are the same for all libraries
-CACHE_PIECES = 600_000
+CACHE_PIECES = 300_000
 LONGEST_KEPT = 64
 
 

@@ -29,7 +29,7 @@ from tessera.llm.textbatch import byte_values, span_hasher, text_blocks
 from tessera.operators.workdir import stored
 
 ANCHOR_BYTES = 24
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 3 << 18
 CROWDED = 20_000
 
 PIECE_SCHEMA = "anchor long, piece long, doc_id long, tie int, start long, windows int"

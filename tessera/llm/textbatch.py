@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -65,7 +65,7 @@ def token_spans(data: np.ndarray, offsets: np.ndarray, members: np.ndarray) -> t
     return begins, np.flatnonzero(end) + 1, np.searchsorted(offsets, begins, "right") - 1
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     both = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
@@ -89,8 +89,9 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def span_hasher(data: np.ndarray, values: np.ndarray):
     """A function (begins, ends) -> 64-bit hashes of those spans, equal for equal bytes anywhere."""
-    size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length()) + 1
-    power, inverse = _powers(size)
+    # tables are kept for blocks, and made anew for longer texts
+    size = len(data) + 1
+    power, inverse = _powers(2 * BLOCK_BYTES) if size <= 2 * BLOCK_BYTES else _powers.__wrapped__(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * power[:len(data)], out=sums[1:])
 
