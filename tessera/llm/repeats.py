@@ -142,8 +142,8 @@ def _shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     def solved() -> pa.RecordBatch:
         _, doc_id, tie, start, bodies = zip(*rows)
         ids = np.array([-(1 << 63) if d is None else d for d in doc_id])
-        rank = np.empty(len(rows), np.int64)
-        rank[np.lexsort([start, tie, ids])] = np.arange(len(rows))
+        # a document that is given twice has the same places twice, and neither is the earlier one
+        rank = np.unique(np.column_stack([ids, tie, start]), axis=0, return_inverse=True)[1].ravel()
         own, first, stop = repeated_windows(list(bodies), rank, length)
         base = np.array(start)[own]
         return pa.RecordBatch.from_arrays(
@@ -171,7 +171,6 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         F.col("first.doc_id").alias("doc"), F.col("first.tie").alias("text_tie"),
         F.struct("anchor", "first.start", "windows", (F.col("different") > CROWDED).alias("crowded")).alias("piece"))
     asked = asked.groupBy("doc", "text_tie").agg(F.collect_list("piece").alias("pieces"))
-    # equal rows of one document hold the same pieces and need reading once
     found = texts.join(asked, texts["doc_id"].eqNullSafe(asked["doc"]) & (texts["tie"] == asked["text_tie"])).select(
         "doc_id", "tie", "text", "pieces")
 
@@ -259,7 +258,8 @@ def trimmed(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col
 
     docs_columns, schema = docs.columns, docs.schema
     joined = keyed_rows(docs, id_col, text_col).join(_span_lists(docs, length, id_col, text_col), ["id", "tie"], "left")
-    return joined.select("row.*", "spans").mapInArrow(run, schema)
+    free = "spans" + "_" * max(map(len, docs_columns))  # longer than any name in the table
+    return joined.select("row.*", F.col("spans").alias(free)).mapInArrow(run, schema)
 
 
 def _kept(data: bytes, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
