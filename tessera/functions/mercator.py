@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Latitude limit of the square Web Mercator world, in degrees.
 MAX_LATITUDE = 85.0511
 
+# Length of the equator, in metres.
+EQUATOR_METRES = 40_075_016.686
+
 
 def _clamp(col: Column, lo: Column | float, hi: Column | float) -> Column:
     lo_c = lo if isinstance(lo, Column) else F.lit(lo)

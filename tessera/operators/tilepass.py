@@ -31,21 +31,23 @@ def clamped(elevation: np.ndarray) -> np.ndarray:
 
 
 def per_tile(tiles: DataFrame, carry: Sequence[str], fields: str,
-             make: Callable[[np.ndarray, int, int], Arrays]) -> DataFrame:
-    """Rows of `make(elevations, x, y)` for every tile, each with the tile's `carry` columns.
+             make: Callable[..., Arrays], given: Sequence[str] = ()) -> DataFrame:
+    """Rows of `make(elevations, x, y, *given)` for every tile, each with the tile's `carry` columns.
 
-    `fields` names and types the arrays that `make` returns.
+    `fields` names and types the arrays that `make` returns. `given` names more
+    columns whose values `make` takes.
     """
     kinds = dict(tiles.dtypes)
     names = [f.split()[0] for f in fields.split(", ")]
     schema = ", ".join([*(f"{c} {kinds[c]}" for c in carry), fields])
-    places = {c: k for k, c in enumerate(dict.fromkeys([*carry, "x", "y", "n_channels", "data"]))}
+    places = {c: k for k, c in enumerate(dict.fromkeys([*carry, "x", "y", "n_channels", "data", *given]))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {c: batch.column(at)[k] for c, at in places.items()}
-                found = make(elevations(row["data"].as_py(), row["n_channels"].as_py()), row["x"].as_py(), row["y"].as_py())
+                found = make(elevations(row["data"].as_py(), row["n_channels"].as_py()), row["x"].as_py(), row["y"].as_py(),
+                             *(row[c].as_py() for c in given))
                 arrays = [pa.array(found[n]) for n in names]
                 yield pa.RecordBatch.from_arrays([*(pa.repeat(row[c], len(arrays[0])) for c in carry), *arrays], [*carry, *names])
 

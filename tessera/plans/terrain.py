@@ -26,7 +26,10 @@ from tessera.operators.gradient import (
 )
 from tessera.operators.ingest import kept_tiles
 from tessera.operators.pooling import block_mean
+from tessera.operators.repair import faulty_cells, repaired_tiles, surrounded_faulty_tiles
+from tessera.operators.steepness import slope_squares
 from tessera.operators.tilepass import clamped, class_counts, per_tile
+from tessera.operators.workdir import fresh_dir
 from tessera.sources.tables import TERRAIN_TILES, read_table
 
 # Elevation of pixels without data, and from which on a pixel counts as a spike, in metres.
@@ -213,3 +216,14 @@ def layer_colorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = colorize(cells, ranges, ramp, ["z"], "height")
     return out.select(F.col("z").cast("int"), "gx", "gy", "idx", "r", "g", "b")
 
+
+def ground_slope_atlas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and largest slope in metres per metre of ground, per zoom and one-degree square."""
+    return slope_squares(load_kept_tiles(spark, tables_dir))
+
+
+def terrain_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every void and spike was filled with from the ground around it; the mended tiles are written."""
+    around = surrounded_faulty_tiles(load_kept_tiles(spark, tables_dir))
+    repaired_tiles(around).write.parquet(fresh_dir(spark, "terrain_repair"))
+    return faulty_cells(around)
