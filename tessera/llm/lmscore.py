@@ -1,19 +1,19 @@
 """Language-model scores of documents by masked pseudo-likelihood.
 
 Each word is predicted from the words on both sides of it, and the logarithms of
-these probabilities add up to the document's score. Words fall into classes: the
-most frequent ones have a class of their own, the others share classes by
-frequency. A small network predicts a word's class from the classes of both
-neighbours; the corpus-wide counts tell how likely the word is within its class.
-
-The network learns from the counts of all (left, word, right) class triples of
-the whole corpus. Tasks add up their own counts first, and the sums have a fixed
-largest size, so training takes the same time for any corpus.
+these probabilities add up to the document's score. Words are counted under
+their full 64-bit hash in a Spark table, which grows with the corpus. A network
+(`tessera.llm.wordnet`) predicts every word that occurs often enough to be learnt
+from its surroundings. The others share one leaf of the network; which of them it
+is has the probability that its exact count gives, looked up by a join.
+
+The network learns from all texts, a share of them in each round. Tasks train
+copies on their own texts, and the copies are averaged after each round.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,132 +21,142 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import with_scores, word_hashes
+from tessera.llm.hashing import word_hashes
+from tessera.llm.ordering import texts_of
 from tessera.llm.textbatch import text_blocks
+from tessera.llm.wordnet import SEEN, WordNetwork
+from tessera.operators.workdir import stored
 
-WORD_BITS = 16
-CLASSES = 96
-OWN_CLASSES = 64
-WIDTH, HIDDEN, STEPS, RATE = 16, 48, 250, 0.02
+FREQUENT = 50
+ROUNDS = 4
+LEAST_WORDS = 4_000_000  # a smaller corpus is gone through several times, up to MOST_VISITS
+MOST_VISITS = 40
+COUNTED_AT_ONCE = 1 << 21
+PART_ROWS = 64
 
 
-def _summed(docs: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The sum over all texts of `count(bytes, offsets)`, an array of `size` whole numbers."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """word (its 64-bit hash as a signed long) and n, its occurrences in column `text`."""
+    def counted(words: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(words), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
+        held, size = [], 0
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch["text"]):
-                total += count(data, offsets)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
-
-    sums = docs.select("text").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(size, np.int64)
-    total[sums["place"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
-    return total
-
-
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    words, doc = word_hashes(data, offsets)
-    return (words >> np.uint64(64 - WORD_BITS)).astype(np.int64), doc
-
+                held.append(word_hashes(data, offsets)[0])
+                size += len(held[-1])
+                if size >= COUNTED_AT_ONCE:
+                    yield counted(held)
+                    held, size = [], 0
+        if size:
+            yield counted(held)
 
-def _sides(classes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of the left and right neighbour; 0 at a document's ends."""
-    same = doc[1:] == doc[:-1]
-    left, right = np.zeros_like(classes), np.zeros_like(classes)
-    left[1:] = np.where(same, classes[:-1], 0)
-    right[:-1] = np.where(same, classes[1:], 0)
-    return left, right
+    return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_classes(counts: np.ndarray) -> np.ndarray:
-    """Class 1 to CLASSES - 1 of every hashed word, the most frequent first."""
-    order = np.argsort(-counts, kind="stable")
-    classes = np.empty(len(counts), np.int64)
-    classes[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES) + 1
-    rest = order[OWN_CLASSES:]
-    shared = CLASSES - 1 - OWN_CLASSES
-    before = np.cumsum(counts[rest] + 1) - 1
-    classes[rest] = OWN_CLASSES + 1 + before * shared // (before[-1] + 1)
-    return classes
-
+@dataclass
+class Vocabulary:
+    """Frequent words in the order of their hashes, with their leaves in the network; leaf 0 is for all others."""
 
-def train_network(triples: np.ndarray) -> np.ndarray:
-    """log P(class | left class, right class) for all classes, from counts[left, right, class].
+    words: np.ndarray
+    leaves: np.ndarray
 
-    Both neighbours' embeddings feed one hidden layer; full-batch Adam minimises
-    the cross-entropy, weighted by the counts.
-    """
-    n = len(triples)
-    seen = triples.sum(axis=2)
-    left, right = np.nonzero(seen)
-    total = max(1, seen.sum())
-    target, weight = triples[left, right] / total, (seen[left, right] / total)[:, None]
-    rng = np.random.default_rng(10)
-    frequency = np.log((triples.sum(axis=(0, 1)) + 0.5) / (total + n / 2))
-    parts = [rng.normal(0, 0.3, s) for s in ((n, WIDTH), (n, WIDTH), (2 * WIDTH, HIDDEN), (HIDDEN, n))]
-    parts += [np.zeros(HIDDEN), frequency]
-    first, second = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-
-    def forward(left, right):
-        both = np.concatenate([parts[0][left], parts[1][right]], axis=1)
-        hidden = np.tanh(both @ parts[2] + parts[4])
-        logits = hidden @ parts[3] + parts[5]
-        logits -= logits.max(axis=1, keepdims=True)
-        return both, hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    for step in range(1, STEPS + 1 if len(left) else 1):
-        both, hidden, logs = forward(left, right)
-        error = np.exp(logs) * weight - target
-        back = (error @ parts[3].T) * (1 - hidden ** 2)
-        sides = back @ parts[2].T
-        grads = [np.zeros_like(parts[0]), np.zeros_like(parts[1]), both.T @ back, hidden.T @ error, back.sum(0), error.sum(0)]
-        np.add.at(grads[0], left, sides[:, :WIDTH])
-        np.add.at(grads[1], right, sides[:, WIDTH:])
-        for p, g, m, v in zip(parts, grads, first, second):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            p -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-10)
-    grid = np.indices((n, n)).reshape(2, -1)
-    return np.concatenate([forward(*part)[2] for part in np.array_split(grid, 16, axis=1)]).reshape(n, n, n)
+    def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, leaf and document index of every word."""
+        words, doc = word_hashes(data, offsets)
+        words = words.view(np.int64)
+        if not len(self.words):
+            return words, np.zeros(len(words), np.int64), doc
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return words, np.where(self.words[place] == words, self.leaves[place], 0), doc
 
 
 @dataclass
 class WordModel:
-    """Classes of hashed words, log P(word | class), and log P(class | left, right); all of fixed size."""
+    """The trained network, its vocabulary, and the table of the other words' counts with their sum."""
 
-    classes: np.ndarray
-    within: np.ndarray
-    between: np.ndarray
+    vocabulary: Vocabulary
+    network: WordNetwork
+    rare: DataFrame
+    n_rare: int
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        """Words and summed log-probability of each text."""
-        words, doc = _words(data, offsets)
-        classes, n = self.classes[words], len(offsets) - 1
-        logs = self.between[(*_sides(classes, doc), classes)] + self.within[words]
-        return [np.bincount(doc, minlength=n), np.bincount(doc, logs, minlength=n)]
 
+def _trained_round(texts: DataFrame, vocabulary: Vocabulary, network: WordNetwork, visits: int) -> WordNetwork:
+    """The average of copies that each task has trained on its texts."""
+    columns = network.table.shape[1]
 
-def train(docs: DataFrame, text_col: str = "text") -> WordModel:
-    """Count words and class triples over all texts, then fit the network to the counts."""
-    texts = docs.select(F.col(text_col).alias("text"))
-    counts = _summed(texts, lambda data, offsets: np.bincount(_words(data, offsets)[0], minlength=1 << WORD_BITS),
-                     1 << WORD_BITS)
-    classes = word_classes(counts)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copy = WordNetwork(network.root, network.below, network.above, network.table.copy())
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch["text"]):
+                _, leaves, doc = vocabulary.read(data, offsets)
+                for _ in range(visits):
+                    copy.train(leaves, doc)
+        for at in range(0, len(copy.table), PART_ROWS):
+            change = copy.table[at:at + PART_ROWS] - network.table[at:at + PART_ROWS]
+            if (taught := change[:, SEEN].copy()).any():
+                change *= taught[:, None]
+                sums = np.concatenate([change, taught[:, None]], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([sums.tobytes()])], ["first", "sums"])
+
+    def added(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in group["sums"])
+        return pa.table({"first": group["first"][:1], "sums": [total.astype(np.float32).tobytes()]})
+
+    schema = "first long, sums binary"
+    parts = stored(texts.mapInArrow(run, schema).groupBy("first").applyInArrow(added, schema), "word-network")
+    table = network.table.copy()
+    for first, sums in parts.toLocalIterator():
+        sums = np.frombuffer(sums, np.float32).reshape(-1, columns + 1)
+        table[first:first + len(sums)] += sums[:, :-1] / np.maximum(sums[:, -1:], 1e-30)
+    return WordNetwork(network.root, network.below, network.above, table)
 
-    def triples(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        words, doc = _words(data, offsets)
-        own = classes[words]
-        left, right = _sides(own, doc)
-        return np.bincount((left * CLASSES + right) * CLASSES + own, minlength=CLASSES ** 3)
 
-    between = train_network(_summed(texts, triples, CLASSES ** 3).reshape(CLASSES, CLASSES, CLASSES))
-    sizes = np.bincount(classes, counts + 1, minlength=CLASSES)
-    return WordModel(classes, np.log((counts + 1) / sizes[classes]), between.astype(np.float32))
+def train(docs: DataFrame, text_col: str = "text") -> WordModel:
+    """Count all words, then train the network on all texts."""
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    counts = stored(word_counts(texts), "word-counts")
+    often = counts.where(F.col("n") >= FREQUENT).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    rare = counts.where(F.col("n") < FREQUENT)
+    n_rare = rare.agg(F.sum("n")).first()[0] or 0
+    words, n = often["word"].to_numpy(np.int64), often["n"].to_numpy(np.int64)
+    order = np.argsort(words)
+    vocabulary = Vocabulary(words[order], order + 1)
+    network = WordNetwork.untrained(np.r_[n_rare, n])
+    visits = min(MOST_VISITS, max(1, LEAST_WORDS // max(1, n_rare + int(n.sum()))))
+    for k in range(ROUNDS if len(words) else 0):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k)
+        network = _trained_round(share, vocabulary, network, visits)
+    return WordModel(vocabulary, network, rare, n_rare)
 
 
 def pseudo_likelihood(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, n_words, log_score and log_score_per_word of every row; texts without words score 0 and null."""
-    scored = with_scores(docs, model.score, "n_words long, log_score double", id_col, text_col)
-    return scored.withColumn("log_score_per_word", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+    """doc_id, n_words, log_score and log_score_per_word of every row; texts without words score 0 and null.
+
+    A word that the model has never met counts as one met once.
+    """
+    vocabulary, network = model.vocabulary, model.network
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_blocks(batch["text"]):
+                words, leaves, doc = vocabulary.read(data, offsets)
+                n, other = end - first, leaves == 0
+                ends = np.r_[0, np.cumsum(np.bincount(doc[other], minlength=n))].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["row"].slice(first, n), batch["doc_id"].slice(first, n), pa.array(np.bincount(doc, minlength=n)),
+                     pa.array(np.bincount(doc, network.log_probabilities(leaves, doc), minlength=n)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(words[other]))],
+                    ["row", "doc_id", "n_words", "in_network", "others"])
+
+    numbered = texts_of(docs, id_col, text_col).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    scored = stored(numbered.mapInArrow(
+        run, "row long, doc_id long, n_words long, in_network double, others array<long>"), "word-scores")
+    share = F.log(F.coalesce("n", F.lit(1)) / F.lit(float(max(1, model.n_rare))))
+    others = scored.select("row", F.explode("others").alias("word")).join(model.rare, "word", "left").groupBy("row").agg(
+        F.sum(share).alias("among_others"))
+    log_score = F.col("in_network") + F.coalesce("among_others", F.lit(0.0))
+    return scored.join(others, "row", "left").select("doc_id", "n_words", log_score.alias("log_score")).withColumn(
+        "log_score_per_word", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -197,6 +197,31 @@ def test_word_order_raises_pseudo_likelihood(spark):
     assert len(found) == 402 and found["log_score_per_word"].isna().sum() == 2
 
 
+def test_context_tells_words_of_a_large_vocabulary_apart(spark):
+    """In the invented language each of 1,000 equally frequent words has one follower."""
+    rnd = random.Random(5)
+    texts = []
+    for k in range(2000):
+        at = rnd.randrange(1000)
+        text = [f"w{(at + j) % 1000}" for j in range(60)]
+        if k % 8 == 0:
+            rnd.shuffle(text)
+        texts.append((k, " ".join(text)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = lmscore.pseudo_likelihood(docs, lmscore.train(docs)).toPandas()
+    mixed = found["doc_id"] % 8 == 0
+    assert found[~mixed]["log_score_per_word"].mean() > found[mixed]["log_score_per_word"].mean() + 1
+
+
+def test_rare_words_score_by_their_own_counts(spark):
+    """Invented texts: 200,000 words that occur once, and one that occurs three times."""
+    rows = [(k, " ".join(f"r{k}x{j}" for j in range(1000))) for k in range(200)]
+    rows += [(1000, "seldom"), (1001, "seldom"), (1002, "seldom"), (1003, "once")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.log_score for r in lmscore.pseudo_likelihood(docs, lmscore.train(docs)).collect()}
+    assert found[1000] == pytest.approx(np.log(3 / 200_004)) and found[1003] == pytest.approx(np.log(1 / 200_004))
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     ranks, file = _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("byte_bpe_50k.json")
