@@ -57,7 +57,8 @@ class PieceEncoder(dict):
         """Ids of a new piece; one word with sentence marks behind it needs only the word's ids."""
         core = piece.rstrip(SENTENCE_MARKS)
         word = core[1:] if core[:1] == " " else core
-        if word.isalpha() and (self.keeps_space or max(word) <= LAST_SIMPLE_LETTER):
+        # the lower case of a letter may hold a combining mark, at which the tokenizer splits
+        if word.isalpha() and (self.keeps_space or max(word) <= LAST_SIMPLE_LETTER and word.lower().isalpha()):
             if not self.keeps_space:
                 core = word.lower()
             ids = self.words.get(core)

@@ -12,6 +12,7 @@ import pytest
 from tessera.llm import bytepair, digests, grading, idstore, lmscore, packing, repeats, simhash, toxicity
 from tessera.llm.hashing import is_held_out
 from tessera.llm.ordering import NO_ID
+from tessera.llm.pieces import PieceEncoder
 from tessera.llm.suffixes import suffix_order
 from tessera.llm.textbatch import byte_values, span_hasher
 from tessera.operators.workdir import fresh_dir
@@ -155,6 +156,14 @@ def test_id_store_returns_what_was_written(spark, docs, rows):
     assert idstore.find(spark, path, spark.range(10**6, 10**6 + 500).selectExpr("id as key", "0 as copy")).count() == 0
 
 
+def test_pieces_with_letters_that_lower_case_splits():
+    """The lower case of a capital I with dot ends in a combining mark, which is no letter."""
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder = PieceEncoder(_tokenizer(name))
+        for text in ("İstanbul", "in İzmir, DİYARBAKIR.", "Iğdır Élan"):
+            assert encoder.encode(text) == encoder.whole(text)
+
+
 def test_toxicity_and_grades_on_held_out_documents(spark):
     """Invented insults mark toxic texts, and capitals with many marks poor ones."""
     rnd = random.Random(9)
