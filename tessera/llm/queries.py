@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bytepair, digests, grading, idstore, lmscore, neighbours, packing, repeats, simhash, toxicity
+from tessera.llm import (
+    bytepair, centroids, digests, grading, idstore, linededup, lmscore, neighbours, packing, repeats, simhash, toxicity,
+)
 from tessera.llm.hashing import is_held_out
 from tessera.operators.workdir import fresh_dir
 from tessera.sources.tables import read_table
@@ -94,3 +96,18 @@ def pseudo_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a model of the whole corpus."""
     docs = read_table(spark, tables_dir, DOCUMENTS)
     return lmscore.pseudo_likelihood(docs, lmscore.train(docs))
+
+
+def shared_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    found = linededup.without_common_lines(read_table(spark, tables_dir, DOCUMENTS), min_docs=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among 16, its squared distance, the inertia, and a digest of its centroid."""
+    vectors = centroids.whole_vectors(read_table(spark, tables_dir, EMBEDDINGS), size=64, scale=64)
+    order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.clusters(vectors, centroids.first_centroids(vectors, 16, order), rounds=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
