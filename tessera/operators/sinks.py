@@ -29,6 +29,12 @@ def _shifted(grid: np.ndarray, dy: int, dx: int) -> np.ndarray:
     return grid[1 + dy:WIDTH - 1 + dy, 1 + dx:WIDTH - 1 + dx]
 
 
+def downhill(height: np.ndarray) -> np.ndarray:
+    """For every inner cell of a padded grid, the place in STEPS of the lowest-ranked cell among it and those it touches."""
+    known = np.where(np.isnan(height), np.inf, height)
+    return np.argmin([_shifted(known, dy, dx) for dy, dx in STEPS], axis=0)
+
+
 def drained(elevation: np.ndarray, x: int, y: int, rim: list[dict] | None) -> Arrays:
     """Ends of the tile's cells, and the end of every edge cell, where water from other tiles enters.
 
@@ -37,8 +43,7 @@ def drained(elevation: np.ndarray, x: int, y: int, rim: list[dict] | None) -> Ar
     have the cell in `enters`.
     """
     height = clamped(padded(elevation[None], rim)[0])
-    known = np.where(np.isnan(height), np.inf, height)
-    lowest = np.argmin([_shifted(known, dy, dx) for dy, dx in STEPS], axis=0)
+    lowest = downhill(height)
     cell = np.arange(WIDTH * WIDTH).reshape(WIDTH, WIDTH)
     inner = _shifted(cell, 0, 0)
     down = cell.copy()

@@ -30,28 +30,35 @@ def clamped(elevation: np.ndarray) -> np.ndarray:
     return np.where(elevation < 0, 0.0, elevation)
 
 
-def per_tile(tiles: DataFrame, carry: Sequence[str], fields: str,
-             make: Callable[..., Arrays], given: Sequence[str] = ()) -> DataFrame:
-    """Rows of `make(elevations, x, y, *given)` for every tile, each with the tile's `carry` columns.
+def per_row(table: DataFrame, carry: Sequence[str], fields: str, make: Callable[..., Arrays], given: Sequence[str]) -> DataFrame:
+    """Rows of `make(*given)` for every row of `table`, each with the row's `carry` columns.
 
-    `fields` names and types the arrays that `make` returns. `given` names more
-    columns whose values `make` takes.
+    `fields` names and types the arrays that `make` returns; `given` names the
+    columns whose values it takes.
     """
-    kinds = dict(tiles.dtypes)
+    kinds = dict(table.dtypes)
     names = [f.split()[0] for f in fields.split(", ")]
     schema = ", ".join([*(f"{c} {kinds[c]}" for c in carry), fields])
-    places = {c: k for k, c in enumerate(dict.fromkeys([*carry, "x", "y", "n_channels", "data", *given]))}
+    places = {c: k for k, c in enumerate(dict.fromkeys([*carry, *given]))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {c: batch.column(at)[k] for c, at in places.items()}
-                found = make(elevations(row["data"].as_py(), row["n_channels"].as_py()), row["x"].as_py(), row["y"].as_py(),
-                             *(row[c].as_py() for c in given))
+                found = make(*(row[c].as_py() for c in given))
                 arrays = [pa.array(found[n]) for n in names]
                 yield pa.RecordBatch.from_arrays([*(pa.repeat(row[c], len(arrays[0])) for c in carry), *arrays], [*carry, *names])
 
-    return tiles.select(*places).mapInArrow(run, schema)
+    return table.select(*places).mapInArrow(run, schema)
+
+
+def per_tile(tiles: DataFrame, carry: Sequence[str], fields: str,
+             make: Callable[..., Arrays], given: Sequence[str] = ()) -> DataFrame:
+    """Rows of `make(elevations, x, y, *given)` for every tile, each with the tile's `carry` columns."""
+    def decoded(data, n_channels, x, y, *more):
+        return make(elevations(data, n_channels), x, y, *more)
+
+    return per_row(tiles, carry, fields, decoded, ["data", "n_channels", "x", "y", *given])
 
 
 def cells(x: int, y: int, columns: slice | list[int] = slice(None), rows: slice | list[int] = slice(None)) -> Arrays:
