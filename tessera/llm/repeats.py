@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.memory import tidy
 from tessera.llm.ordering import NO_ID, keyed_rows, texts_of
 from tessera.llm.suffixes import common_prefixes, suffix_order
 from tessera.llm.textbatch import byte_values, span_hasher, text_blocks
@@ -86,7 +87,7 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
                      batch["tie"].take(at), pa.array(start), pa.array(count.astype(np.int32))],
                     ["anchor", "piece", *PLACE, "windows"])
 
-    return texts.mapInArrow(run, PIECE_SCHEMA)
+    return texts.mapInArrow(tidy(run), PIECE_SCHEMA)
 
 
 def _firsts(pieces: DataFrame) -> DataFrame:
@@ -200,9 +201,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                      pa.repeat(row["tie"][0], n), pa.array(out["start"], pa.int64()), pa.array(out["windows"], pa.int32()),
                      pa.array(out["body"], pa.binary())], ["anchor", "piece", *PLACE, "windows", "body"])
 
-    bodies = stored(found.mapInArrow(cut, PIECE_SCHEMA + ", body binary"), "repeats-bodies")
+    bodies = stored(found.mapInArrow(tidy(cut), PIECE_SCHEMA + ", body binary"), "repeats-bodies")
     sharded = bodies.where("body is not null").select("anchor", *PLACE, "body").repartition("anchor").sortWithinPartitions("anchor")
-    shared = sharded.mapInArrow(lambda batches: _shards(batches, length), SPAN_SCHEMA)
+    shared = sharded.mapInArrow(tidy(lambda batches: _shards(batches, length)), SPAN_SCHEMA)
     windows = bodies.where("body is null").drop("body")
     return _copies(pieces, firsts, length).unionByName(shared).unionByName(_copies(windows, _firsts(windows), length))
 
@@ -237,7 +238,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     texts = texts_of(docs, id_col, text_col).withColumn("id", F.coalesce("doc_id", F.lit(NO_ID)))
     joined = texts.join(_span_lists(docs, length, id_col, text_col), ["id", "tie"], "left")
     return joined.select("doc_id", "text", "spans").mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        tidy(run), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def trimmed(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -259,7 +260,7 @@ def trimmed(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col
     docs_columns, schema = docs.columns, docs.schema
     joined = keyed_rows(docs, id_col, text_col).join(_span_lists(docs, length, id_col, text_col), ["id", "tie"], "left")
     free = "spans" + "_" * max(map(len, docs_columns))  # longer than any name in the table
-    return joined.select("row.*", F.col("spans").alias(free)).mapInArrow(run, schema)
+    return joined.select("row.*", F.col("spans").alias(free)).mapInArrow(tidy(run), schema)
 
 
 def _kept(data: bytes, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
