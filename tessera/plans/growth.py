@@ -12,6 +12,8 @@ from tessera.plans.terrain import load_kept_tiles
 HOTSPOTS = 100
 # Absolute west-east gradient from which a cell counts as steep, metres per pixel.
 STEEP = 150.0
+# Mean absolute gradient over ten points from which growth counts as fast, metres per pixel.
+FAST_GROWTH = 10.0
 
 
 def _growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +65,24 @@ def steep_area_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def growth_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense groups of cells whose height grows by ten metres a cell or more over ten points; their map is written.
+
+    A cell is near others within three cells, and dense with ten of them. Cells
+    near no dense one belong to no region and stay clear on the map.
+    """
+    from tessera.operators.regions import dense_regions
+    from tessera.operators.render import render_tiles
+    from tessera.operators.workdir import fresh_dir, stored
+
+    points = _growth(spark, tables_dir).where(F.col("growth") >= FAST_GROWTH).withColumnRenamed("growth", "value")
+    found = stored(dense_regions(points, radius=3, enough=10), "growth_regions")
+    shade = F.when(F.col("region_gx").isNotNull(), F.xxhash64("region_gx", "region_gy"))  # a colour of its own per region
+    colours = [F.shiftright(shade, 8 * k).bitwiseAND(F.lit(255)).cast("int").alias(c) for k, c in enumerate("rgb")]
+    render_tiles(found.select("z", "gx", "gy", *colours)).write.parquet(fresh_dir(spark, "growth_region_maps"))
+    return found.select(F.col("z").cast("int"), "gx", "gy", F.col("value").alias("growth"), "region_gx", "region_gy")
+
+
 def growth_kmeans_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six groups of west-east gradients per zoom learned by one-dimensional k-means."""
     from tessera.operators.gradient import seamless_gradient

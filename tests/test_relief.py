@@ -9,6 +9,8 @@ import pytest
 from tessera.operators.contours import contour_pieces, joined_pieces
 from tessera.operators.heightstore import cells_from, write_height_store
 from tessera.operators.profiles import profiles
+from tessera.operators.regions import dense_regions
+from tessera.operators.surroundings import surroundings
 from tests.mosaics import hills, present, tiles
 
 Z, X, Y = 8, 131, 87
@@ -102,3 +104,49 @@ def test_profiles_cross_tiles_and_gaps(spark):
     lines = spark.createDataFrame([(k, Z, a + west, b + north, c + west, d + north) for k, a, b, c, d in corners],
                                   "line_id long, z int, gx1 long, gy1 long, gx2 long, gy2 long")
     assert sorted(tuple(r) for r in profiles(tiles(spark, ground, Z, X, Y, hole), lines).collect()) == want
+
+
+@pytest.mark.parametrize("without", HOLES)
+def test_surroundings_equal_direct_means(spark, without):
+    """Two far tiles lie in other blocks, one of them within reach of the widest window."""
+    ground = hills(2, 2)
+    height = np.full((512, 11 * 256), np.nan)
+    height[:, :512] = present(ground, without)
+    height[:256, 4 * 256:5 * 256] = height[:256, 10 * 256:] = 1000
+    far = tiles(spark, np.full((256, 256), 1000.0), Z, X + 4, Y).unionByName(tiles(spark, np.full((256, 256), 1000.0), Z, X + 10, Y))
+    found = surroundings(tiles(spark, ground, Z, X, Y, without).unionByName(far), (2, 900)).toPandas()
+    at = found["gy"].to_numpy() - Y * 256, found["gx"].to_numpy() - X * 256
+    assert len(found) == (~np.isnan(height)).sum() and (found["height"] == height[at]).all()
+    for k in [*range(0, len(found), 40009), len(found) - 1]:
+        y, x = at[0][k], at[1][k]
+        for radius in (2, 900):
+            near = height[max(y - radius, 0):y + radius + 1, max(x - radius, 0):x + radius + 1]
+            assert found[f"mean_{radius}"][k] == pytest.approx(np.nanmean(near))
+
+
+def test_regions_are_dense_groups(spark):
+    """Invented points: sparse noise, and thick bands across the borders of four tiles."""
+    rng = np.random.default_rng(9)
+    cells = {(int(y), int(x)) for y, x in rng.integers(0, 512, (4000, 2))}
+    cells |= {(y, x) for y in range(100, 400) for x in (y + 20, y + 21, y + 22) if rng.random() < 0.8}
+    cells |= {(255 + dy, x) for x in range(30, 90) for dy in (0, 1, 2)}
+    steps = [(dy, dx) for dy in range(-3, 4) for dx in range(-3, 4) if dy * dy + dx * dx <= 9]
+    near = {c: [(c[0] + dy, c[1] + dx) for dy, dx in steps if (c[0] + dy, c[1] + dx) in cells] for c in cells}
+    dense = {c for c in cells if len(near[c]) >= 10}
+    region = {}
+    for start in sorted(dense):
+        todo = [start] if start not in region else []
+        while todo:
+            c = todo.pop()
+            if region.setdefault(c, start) == start:
+                todo += [d for d in near[c] if d in dense and d not in region]
+    want = {}
+    for c in cells:
+        close = sorted(((d[0] - c[0]) ** 2 + (d[1] - c[1]) ** 2, d) for d in near[c] if d in dense)
+        want[c] = region[close[0][1]] if close else None
+    west, north = X * 256, Y * 256
+    points = spark.createDataFrame([(Z, x + west, y + north, 1.0) for y, x in cells], "z int, gx long, gy long, value double")
+    found = {(r.gy - north, r.gx - west): None if r.region_gx is None else (r.region_gy - north, r.region_gx - west)
+             for r in dense_regions(points, 3, 10).collect()}
+    assert found == want and len(set(want.values())) > 5
+    assert dense_regions(points.limit(0), 3, 10).count() == 0
