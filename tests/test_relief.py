@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tessera.operators.contours import contour_pieces, joined_pieces
+from tessera.operators.distance import distances, steep_marks
 from tessera.operators.heightstore import cells_from, write_height_store
 from tessera.operators.profiles import profiles
 from tessera.operators.regions import dense_regions
@@ -150,3 +151,27 @@ def test_regions_are_dense_groups(spark):
              for r in dense_regions(points, 3, 10).collect()}
     assert found == want and len(set(want.values())) > 5
     assert dense_regions(points.limit(0), 3, 10).count() == 0
+
+
+def test_distances_to_steep_ground(spark):
+    """Cliffs in two of five tiles, one far off, one with no steep ground in its column or row; another zoom has none at all."""
+    ground = np.zeros((3 * 256, 14 * 256))
+    ground[100:104, 300:] = 50
+    ground[200:, 290:] += 80
+    ground[700:, 290:] = 0
+    kept = {(0, 0), (1, 0), (1, 2), (0, 2), (13, 1)}
+    without = [(i, j) for i in range(14) for j in range(3) if (i, j) not in kept]
+    height = present(ground, without)
+    west, east = np.full_like(height, np.nan), np.full_like(height, np.nan)
+    west[:, 1:], east[:, :-1] = height[:, :-1], height[:, 1:]
+    step = np.where(np.isnan(east), height - west, np.where(np.isnan(west), east - height, (east - west) / 2))
+    steep = np.argwhere(np.abs(step) >= 10)
+    flat = tiles(spark, np.zeros((256, 256)), Z + 1, X, Y)
+    found = distances(tiles(spark, ground, Z, X, Y, without).unionByName(flat), lambda h: steep_marks(h, 10.0)).toPandas()
+    assert found["distance"][found["z"] == Z + 1].isna().sum() == 65536
+    found = found[found["z"] == Z]
+    assert len(found) == len(kept) * 65536 and 0 < len(steep)
+    sample = found.iloc[::997]
+    here = np.stack([sample["gy"] - Y * 256, sample["gx"] - X * 256], axis=1)
+    want = np.sqrt(((here[:, None] - steep) ** 2).sum(axis=2).min(axis=1))
+    assert np.allclose(sample["distance"], want) and want.max() > 2500
