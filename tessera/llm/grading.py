@@ -134,8 +134,11 @@ def train(docs: DataFrame, ratings: DataFrame, grade: str, max_rows: int = MAX_T
 
 
 def combined_grade(quality: str = "quality", toxic: str = "toxic") -> Column:
-    """A graded rating from two yes-or-no labels: 0 poor, 1 well written but toxic, 2 well written and clean."""
-    return F.when(F.col(quality) == 0, 0).when(F.col(toxic) == 1, 1).when(F.col(quality) == 1, 2)
+    """A graded rating from two yes-or-no labels: 0 poor, 1 well written but toxic, 2 well written and clean.
+
+    Null if the quality is unknown. Unknown toxicity counts as clean.
+    """
+    return F.when(F.col(quality) == 0, 0).when(F.col(quality) == 1, F.when(F.col(toxic) == 1, 1).otherwise(2))
 
 
 def quality_grades(docs: DataFrame, model: GradeModel, grade: int = 1, keep_from: float = KEEP_FROM,
