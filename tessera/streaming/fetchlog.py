@@ -65,6 +65,8 @@ def _hour_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int)
     rows = rows.withColumn("hour", F.unix_seconds("hour_start"))
     seen = versions(spark, seen_table, before=batch_id)
     if seen is not None:
+        hours = [r["hour"] for r in rows.select("hour").distinct().collect()]
+        seen = seen.where(F.col("hour").isin(hours))  # opens the folders of these hours only
         rows = rows.join(seen.select("hour", "attempt_id"), ["hour", "attempt_id"], "left_anti")
     rows = rows.persist()
     write_batch(rows.select("attempt_id", "hour"), seen_table, batch_id, by=["hour"])
