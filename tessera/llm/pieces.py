@@ -20,6 +20,7 @@ from functools import lru_cache
 PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 UNUSUAL_SPACE = re.compile(
     "[\x0b\x0c\x1c-\x1f\x85  ᠎ -‏ -  -⁤　﻿]")
+SPACES = " \t\n\r"
 SENTENCE_MARKS = ".,;:!?"
 LAST_SIMPLE_LETTER = "\u017f"  # up to here composed letters and lower case are the same for all libraries
 CACHE_PIECES = 300_000
@@ -56,14 +57,15 @@ class PieceEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         """Ids of a new piece; one word with sentence marks behind it needs only the word's ids."""
         core = piece.rstrip(SENTENCE_MARKS)
-        word = core[1:] if core[:1] == " " else core
+        word = core.removeprefix(" ") if self.keeps_space else core.lstrip(SPACES)
         # the lower case of a letter may hold a combining mark, at which the tokenizer splits
         if word.isalpha() and (self.keeps_space or max(word) <= LAST_SIMPLE_LETTER and word.lower().isalpha()):
             if not self.keeps_space:
                 core = word.lower()
             ids = self.words.get(core)
             if ids is None:
-                spelled = core.encode().decode("latin-1").translate(self.letters)
+                plain = core.isascii() and core.isalpha()
+                spelled = core if plain else core.encode().decode("latin-1").translate(self.letters)
                 ids = self.words[core] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
             if marks := piece[len(piece.rstrip(SENTENCE_MARKS)):]:
                 ids += self[marks]

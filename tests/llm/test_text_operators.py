@@ -164,6 +164,13 @@ def test_pieces_with_letters_that_lower_case_splits():
             assert encoder.encode(text) == encoder.whole(text)
 
 
+def test_pieces_behind_line_breaks():
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder = PieceEncoder(_tokenizer(name))
+        for text in ("\nFirst line,\nÉlan!", "\t\tTabs \r\n\r\nparagraph.", "  two\n  three", "end\n", "\n.\n's it's\n"):
+            assert encoder.encode(text) == encoder.whole(text)
+
+
 def test_toxicity_and_grades_on_held_out_documents(spark):
     """Invented insults mark toxic texts, and capitals with many marks poor ones."""
     rnd = random.Random(9)
