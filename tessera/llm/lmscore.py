@@ -32,7 +32,8 @@ ROUNDS = 4
 LEAST_WORDS = 4_000_000  # a smaller corpus is gone through several times, up to MOST_VISITS
 MOST_VISITS = 40
 COUNTED_AT_ONCE = 1 << 21
-PART_ROWS = 64
+PART_ROWS = 256
+PARTS_AT_ONCE = 64
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -83,10 +84,33 @@ class WordModel:
     n_rare: int
 
 
+def _changes(before: np.ndarray, after: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Parts of the network's table in which training changed a row, with how much each row was taught."""
+    for start in range(0, len(after), PART_ROWS * PARTS_AT_ONCE):
+        parts = []
+        for at in range(start, min(start + PART_ROWS * PARTS_AT_ONCE, len(after)), PART_ROWS):
+            change = after[at:at + PART_ROWS] - before[at:at + PART_ROWS]
+            if change[:, SEEN].any():
+                parts.append({"first": at, "steps": change[:, :SEEN].astype(np.float16).tobytes(),
+                              "taught": change[:, SEEN].tobytes()})
+        if parts:
+            yield pa.RecordBatch.from_pylist(parts)
+
+
+def _averaged(group: pa.Table) -> pa.Table:
+    """The mean change of one part over all copies, each row weighted by how much a copy was taught of it."""
+    total, weight = 0.0, 0.0
+    for steps, taught in zip(group["steps"], group["taught"]):
+        taught = np.frombuffer(taught.as_py(), np.float32).astype(np.float64)[:, None]
+        steps = np.frombuffer(steps.as_py(), np.float16).reshape(-1, SEEN)
+        total = total + np.concatenate([steps, taught], axis=1) * taught
+        weight = weight + taught
+    change = (total / np.maximum(weight, 1e-30)).astype(np.float32)
+    return pa.table({"first": group["first"][:1], "change": [change.tobytes()]})
+
+
 def _trained_round(texts: DataFrame, vocabulary: Vocabulary, network: WordNetwork, visits: int) -> WordNetwork:
     """The average of copies that each task has trained on its texts."""
-    columns = network.table.shape[1]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy = WordNetwork(network.root, network.below, network.above, network.table.copy())
         for batch in batches:
@@ -94,23 +118,14 @@ def _trained_round(texts: DataFrame, vocabulary: Vocabulary, network: WordNetwor
                 _, leaves, doc = vocabulary.read(data, offsets)
                 for _ in range(visits):
                     copy.train(leaves, doc)
-        for at in range(0, len(copy.table), PART_ROWS):
-            change = copy.table[at:at + PART_ROWS] - network.table[at:at + PART_ROWS]
-            if (taught := change[:, SEEN].copy()).any():
-                change *= taught[:, None]
-                sums = np.concatenate([change, taught[:, None]], axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([sums.tobytes()])], ["first", "sums"])
-
-    def added(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in group["sums"])
-        return pa.table({"first": group["first"][:1], "sums": [total.astype(np.float32).tobytes()]})
-
-    schema = "first long, sums binary"
-    parts = stored(texts.mapInArrow(run, schema).groupBy("first").applyInArrow(added, schema), "word-network")
+        yield from _changes(network.table, copy.table)
+
+    changes = texts.mapInArrow(run, "first long, steps binary, taught binary")
+    parts = stored(changes.groupBy("first").applyInArrow(_averaged, "first long, change binary"), "word-network")
     table = network.table.copy()
-    for first, sums in parts.toLocalIterator():
-        sums = np.frombuffer(sums, np.float32).reshape(-1, columns + 1)
-        table[first:first + len(sums)] += sums[:, :-1] / np.maximum(sums[:, -1:], 1e-30)
+    for first, change in parts.toLocalIterator():
+        change = np.frombuffer(change, np.float32).reshape(-1, table.shape[1])
+        table[first:first + len(change)] += change
     return WordNetwork(network.root, network.below, network.above, table)
 
 

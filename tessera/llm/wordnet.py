@@ -19,7 +19,7 @@ OFFSETS = (-2, -1, 1, 2)
 WIDTH = 14
 BIAS, SEEN = WIDTH, WIDTH + 1  # columns after a row's weights: its bias, and its squared gradients so far
 RATE = 0.15
-STEP_WORDS = 8192
+STEP_WORDS = 16384
 FEW_RUNS = 64  # so few sums are faster as products of long slices
 
 
