@@ -9,6 +9,7 @@ is what tiles store, so all means are exact but for one division.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.elevation import TILE_SIZE
-from tessera.operators.tilepass import cells, clamped, elevations
+from tessera.operators.tilepass import cells, clamped, per_tile
+from tessera.operators.workdir import stored
 
 BLOCK = 8  # tiles along a block's side
 UNITS = 256  # per metre
@@ -41,6 +43,26 @@ def _windowed(grid: np.ndarray, radius: int, margin: int) -> np.ndarray:
     return rows[margin + radius + 1:margin + radius + 1 + size] - rows[margin - radius:margin - radius + size]
 
 
+def packed_heights(elevation: np.ndarray) -> bytes:
+    """A tile's clamped heights in 1/256 metres, compressed: steps from cell to cell, byte by byte, as most are small."""
+    units = (clamped(elevation) * UNITS).astype(np.int32)
+    whole, part = units >> 8, units & 255
+    steps = np.diff(whole, axis=1, prepend=0)
+    steps[1:, 0] = np.diff(whole[:, 0])
+    steps = (steps << 1 ^ steps >> 31).astype(np.uint32)  # small numbers for small steps of either sign
+    planes = [steps & 255, steps >> 8 & 255, steps >> 16, part]
+    return zlib.compress(np.stack(planes).astype(np.uint8).tobytes(), 1)
+
+
+def unpacked_heights(packed: bytes) -> np.ndarray:
+    """Inverse of `packed_heights`, in 1/256 metres."""
+    low, middle, high, part = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, TILE_SIZE, TILE_SIZE).astype(np.int32)
+    steps = low | middle << 8 | high << 16
+    steps = steps >> 1 ^ -(steps & 1)
+    steps[:, 0] = np.cumsum(steps[:, 0])
+    return np.cumsum(steps, axis=1, dtype=np.int32) << 8 | part
+
+
 def surroundings(tiles: DataFrame, radii: Sequence[int]) -> DataFrame:
     """z, gx, gy, height and mean_<radius> of every cell.
 
@@ -61,8 +83,8 @@ def surroundings(tiles: DataFrame, radii: Sequence[int]) -> DataFrame:
             left, top = (x - bx * BLOCK) * TILE_SIZE + edge, (y - by * BLOCK) * TILE_SIZE + edge
             return slice(top, top + TILE_SIZE), slice(left, left + TILE_SIZE)
 
-        for x, y, n_channels, data in members:
-            ground[place(x, y, margin)] = clamped(elevations(data, n_channels)) * UNITS
+        for x, y, heights in members:
+            ground[place(x, y, margin)] = unpacked_heights(heights)
             known[place(x, y, margin)] = 1
         found = []
         for radius in radii:
@@ -86,7 +108,9 @@ def surroundings(tiles: DataFrame, radii: Sequence[int]) -> DataFrame:
         if members:
             yield from means(*block, members)
 
-    spread = tiles.select("z", "x", "y", "n_channels", "data").withColumn("bx", _spread("x", reach)).withColumn("by", _spread("y", reach))
+    used = stored(tiles.select("z", F.floor(F.col("x") / BLOCK).alias("bx"), F.floor(F.col("y") / BLOCK).alias("by")).distinct(), "used-blocks")
+    packed = per_tile(tiles, ["z", "x", "y"], "heights binary", lambda elevation, x, y: {"heights": [packed_heights(elevation)]})
+    spread = packed.withColumn("bx", _spread("x", reach)).withColumn("by", _spread("y", reach)).join(F.broadcast(used), ["z", "bx", "by"])
     blocks = spread.repartition("z", "bx", "by").sortWithinPartitions("z", "bx", "by")
     kinds = ", ".join(f"{name} double" for name in names[3:])
-    return blocks.select("z", "bx", "by", "x", "y", "n_channels", "data").mapInArrow(run, f"z int, gx long, gy long, {kinds}")
+    return blocks.select("z", "bx", "by", "x", "y", "heights").mapInArrow(run, f"z int, gx long, gy long, {kinds}")

@@ -11,7 +11,7 @@ from tessera.operators.distance import distances, steep_marks
 from tessera.operators.heightstore import cells_from, write_height_store
 from tessera.operators.profiles import profiles
 from tessera.operators.regions import dense_regions
-from tessera.operators.surroundings import surroundings
+from tessera.operators.surroundings import packed_heights, surroundings, unpacked_heights
 from tests.mosaics import hills, present, tiles
 
 Z, X, Y = 8, 131, 87
@@ -175,3 +175,10 @@ def test_distances_to_steep_ground(spark):
     here = np.stack([sample["gy"] - Y * 256, sample["gx"] - X * 256], axis=1)
     want = np.sqrt(((here[:, None] - steep) ** 2).sum(axis=2).min(axis=1))
     assert np.allclose(sample["distance"], want) and want.max() > 2500
+
+
+def test_packed_heights_keep_every_value():
+    ground = np.random.default_rng(2).integers(-32768 * 256, 32768 * 256, (256, 256)) / 256
+    assert (unpacked_heights(packed_heights(ground)) == np.maximum(ground, 0) * 256).all()
+    smooth = np.add.outer(np.arange(256.0), np.arange(256.0))
+    assert len(packed_heights(smooth)) < 5000
