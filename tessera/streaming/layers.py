@@ -39,7 +39,8 @@ def layer_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int)
     changed = landed.join(accepted.select(*KEY, "origin"), [*KEY, "origin"], "left_semi")
     # a neighbour's other edge needs the tile beyond it
     tiles = current(spark, files, KEY, before=batch_id + 1, wanted=_near(changed, 2))
-    cells = seamless_gradient(tiles, "x").join(_near(changed, 1), KEY, "left_semi")
+    # one key per 65,536 cells, so the keys go to the cells
+    cells = seamless_gradient(tiles, "x").join(F.broadcast(_near(changed, 1)), KEY, "left_semi")
     write_batch(cells.select(*KEY, "gx", "gy", "gradient", gradient_class(F.col("gradient")).alias("class_id")), layer, batch_id)
 
 
@@ -54,4 +55,4 @@ def layer_table(spark: SparkSession, out: str) -> DataFrame:
     """z, gx, gy, gradient, class_id of every cell: each tile's newest version."""
     cells = versions(spark, os.path.join(out, "layer"))
     newest = cells.groupBy(*KEY).agg(F.max("batch_id").alias("batch_id"))
-    return cells.join(newest, [*KEY, "batch_id"], "left_semi").select(F.col("z").cast("int"), *CELL_COLUMNS)
+    return cells.join(F.broadcast(newest), [*KEY, "batch_id"], "left_semi").select(F.col("z").cast("int"), *CELL_COLUMNS)

@@ -11,6 +11,8 @@ from tessera.sources.tables import stream_files
 from tessera.streaming import fetchlog as log_streams
 from tessera.streaming import tiles as tile_streams
 from tessera.streaming.upsert import SNAPSHOT_EVERY, current, versions, write_batch
+from tessera.streaming.layers import layer_table
+from tessera.streaming.upsert import write_batch
 from tests.oracle import assert_same_rows
 
 
@@ -99,3 +101,17 @@ def test_snapshots_replace_older_batches(spark, scratch_dir):
     read = versions(spark, table)
     assert read.where("batch_id < 19").isEmpty()
     assert {(r.k, r.v) for r in current(spark, table, ["k"]).collect()} == {(0, 20), (1, 21), (2, 17), (3, 18), (4, 19)}
+
+
+def test_reading_the_layer_moves_no_cells(spark, scratch_dir):
+    for batch, gradient in ((0, 1.0), (1, 7.0)):  # the tile is replaced
+        cell = spark.createDataFrame([(9, 4, 7, 1024, 1792, gradient, 0)], "z int, x int, y int, gx long, gy long, gradient double, class_id int")
+        write_batch(cell, os.path.join(scratch_dir, "layer"), batch)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large layer
+    try:
+        layer = layer_table(spark, scratch_dir)
+        assert [r.gradient for r in layer.collect()] == [7.0]
+        assert "SortMergeJoin" not in layer._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
