@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.elevation import TILE_SIZE
-from tessera.operators.graph import component_roots
+from tessera.operators.graph import cell_roots
 from tessera.operators.workdir import stored
 
 BIG = np.int64(1) << 62
@@ -121,7 +121,7 @@ def connected_areas(spark: SparkSession, cells: DataFrame) -> DataFrame:
     `cells` holds the marked cells: z, gx, gy, value.
     """
     local = stored(local_areas(cells), "areas-local")
-    roots = component_roots(border_edges(local), by=("z",))
+    roots = cell_roots(border_edges(local))
     areas = local.where(F.col("kind") == "area").join(roots, ["z", "node"], "left").withColumn(
         "root", F.coalesce("root", "node")
     )

@@ -9,12 +9,17 @@ joins, and its minimum is combined on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.workdir import stored
 
 SALTS = 8
+SQUARES = (11, 14)  # sides of the squares in `cell_roots`, as powers of two: 8 and 64 tiles
 
 
 def _moved(edges: DataFrame, at: str, low: DataFrame, by: list[str]) -> DataFrame:
@@ -61,3 +66,56 @@ def component_roots(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     while not _is_stars(edges, keys):
         edges = stored(_small_star(_large_star(edges, keys), keys), "component-edges")
     return edges.select(*keys, F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _firsts(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """The smallest number in the component of each of the numbers below n, given edges between a and b."""
+    first = np.arange(n)
+    while True:
+        further, low = first.copy(), np.minimum(first[a], first[b])
+        for end in (a, b):
+            np.minimum.at(further, first[end], low)
+        while not np.array_equal(jump := further[further], further):
+            further = jump
+        if np.array_equal(further, first):
+            return first
+        first = further
+
+
+def _corner(node: str, bits: int) -> Column:
+    """The north-west cell of the node's square of 2 ** bits cells a side."""
+    low = (1 << bits) - 1
+    return F.col(node).bitwiseAND(F.lit(~(low << 32 | low)))
+
+
+def cell_roots(edges: DataFrame, by: tuple[str, ...] = ("z",), squares: Sequence[int] = SQUARES) -> DataFrame:
+    """`component_roots` for nodes that are cells, (gy << 32) | gx, with edges mostly between cells close by.
+
+    Each square of cells joins the edges within it at once. Only edges between
+    squares go on to larger squares, with one edge from each cell at their ends to
+    the root of its part, and the few beyond the largest squares to the rounds of
+    `component_roots`. So an edge is exchanged about once, however large the mosaic.
+    """
+    if not squares:
+        return component_roots(edges, by)
+    keys, (bits, *larger) = list(by), squares
+    edges = edges.where("a <> b").select(*keys, "a", "b", _corner("a", bits).alias("at"), _corner("b", bits).alias("to"))
+    kinds = dict(edges.dtypes)
+
+    def join(group: tuple, pairs: pd.DataFrame) -> pd.DataFrame:
+        corner, inside = group[-1], (pairs["at"] == pairs["to"]).to_numpy()
+        a, b = pairs["a"].to_numpy(), pairs["b"].to_numpy()
+        ends = np.where(pairs["at"] == corner, a, b)[~inside]  # here, of edges that leave the square
+        nodes = np.unique(np.concatenate([a[inside], b[inside], ends]))
+        first = _firsts(np.searchsorted(nodes, a[inside]), np.searchsorted(nodes, b[inside]), len(nodes))
+        found = pd.DataFrame({"node": nodes, "root": nodes[first], "leaves": np.isin(nodes, ends)})
+        return found.assign(**dict(zip(keys, group)))[[*keys, "node", "root", "leaves"]]
+
+    sent = edges.withColumn("square", F.explode(F.array_distinct(F.array("at", "to"))))
+    fields = ", ".join([*(f"{k} {kinds[k]}" for k in keys), "node long, root long, leaves boolean"])
+    parts = stored(sent.groupBy(*keys, "square").applyInPandas(join, fields), "joined-cells")
+    between = edges.where("at <> to").select(*keys, "a", "b").unionByName(
+        parts.where("leaves").select(*keys, F.col("node").alias("a"), F.col("root").alias("b")))
+    whole = cell_roots(between, by, larger).select(*keys, F.col("node").alias("root"), F.col("root").alias("first"))
+    found = parts.join(whole, [*keys, "root"], "left").select(*keys, "node", F.coalesce("first", "root").alias("root"))
+    return found.where("node <> root")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.classes import gradient_class
 from tessera.functions.elevation import TILE_SIZE
-from tessera.operators.graph import component_roots
+from tessera.operators.graph import cell_roots
 from tessera.operators.rims import padded, with_elevation_rims
 from tessera.operators.tilepass import Arrays, clamped, per_tile
 from tessera.operators.workdir import stored
@@ -80,7 +80,7 @@ def sink_groups(tiles: DataFrame) -> DataFrame:
     """z, gx, gy, height of every sink; n_cells, growth (mean absolute gradient) and class_id of what drains to it."""
     local = stored(per_tile(with_elevation_rims(tiles), ["z"], FIELDS, drained, given=["rim"]), "drained-tiles")
     edges = local.where("enters is not null").select("z", F.col("enters").alias("a"), F.col("node").alias("b"))
-    ends = local.where("enters is null").join(component_roots(edges, by=("z",)), ["z", "node"], "left")
+    ends = local.where("enters is null").join(cell_roots(edges), ["z", "node"], "left")
     basins = ends.groupBy("z", F.coalesce("root", "node").alias("basin")).agg(
         F.max(F.when(F.col("height").isNotNull(), F.struct("node", "height"))).alias("sink"),
         F.sum("n_cells").alias("n_cells"), F.sum("growth").alias("total"))

@@ -6,6 +6,7 @@ from collections import deque
 import numpy as np
 import pytest
 
+from tessera.operators import graph
 from tessera.operators.components import connected_areas, label_grid
 from tessera.operators.kmeans import lloyd
 
@@ -84,3 +85,21 @@ def test_kmeans_fixed_point(spark):
         assert res[(9, gid)].centre == pytest.approx(sum(members) / len(members), rel=1e-12)
     # fewer distinct values than groups: one group per value
     assert sorted(r.centre for (z, _), r in res.items() if z == 10) == [1.0, 2.0, 3.0]
+
+
+def test_cells_are_joined_within_squares(spark, monkeypatch):
+    """Random short edges and a snake through squares of 8 and 32 cells, in two zooms: only edges between large squares go through rounds."""
+    rnd = random.Random(3)
+    node = lambda gx, gy: gy << 32 | gx
+    edges = [(z, node(x, y), node(x + rnd.randrange(2), y + rnd.randrange(2)))
+             for z in (7, 8) for x, y in ((rnd.randrange(100), rnd.randrange(100)) for _ in range(4000))]
+    snake = [(x if y % 2 else 99 - x, y) for y in range(200, 240, 4) for x in range(100)]
+    edges += [(8, node(*b), node(*a)) for a, b in zip(snake, snake[1:])]
+    table = spark.createDataFrame(edges, "z int, a long, b long")
+    want = {tuple(r) for r in graph.component_roots(table, by=("z",)).collect()}
+
+    rounds, whole = [], graph.component_roots
+    monkeypatch.setattr(graph, "component_roots", lambda left, by: rounds.append(left.count()) or whole(left, by))
+    found = [tuple(r) for r in graph.cell_roots(table, squares=(3, 5)).collect()]
+    assert len(found) == len(want) and set(found) == want
+    assert rounds[0] < len(edges) / 5
