@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.elevation import TILE_SIZE
-from tessera.operators.graph import component_roots
+from tessera.operators.graph import cell_roots
 from tessera.operators.workdir import stored
 
 LOCAL = "z int, gx long, gy long, value double, node long, also long"
@@ -90,7 +90,7 @@ def dense_regions(points: DataFrame, radius: int, enough: int) -> DataFrame:
     spread = points.select("z", "gx", "gy", "value").withColumn("x", tiles_near("gx")).withColumn("y", tiles_near("gy"))
     local = stored(spread.groupBy("z", "x", "y").applyInPandas(lambda group: _tile_regions(group, radius, enough), LOCAL), "tile-regions")
     pairs = local.where("also is not null").select("z", F.col("node").alias("a"), F.col("also").alias("b"))
-    found = local.where("also is null").join(component_roots(pairs, by=("z",)), ["z", "node"], "left")
+    found = local.where("also is null").join(cell_roots(pairs), ["z", "node"], "left")
     region = F.coalesce("root", "node")
     return found.select("z", "gx", "gy", "value", region.bitwiseAND(F.lit((1 << 32) - 1)).alias("region_gx"),
                         F.shiftright(region, 32).alias("region_gy"))
