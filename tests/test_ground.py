@@ -130,3 +130,18 @@ def test_store_to_growth_groups(spark, mosaic, scratch_dir):
     want = np.bincount(np.searchsorted((2, 10, 50, 150, 500, 5000), slope.ravel(), "right"))
     assert {(r.request_id, r.class_id): r.n_cells for r in counts} == {
         (request, k): n for request in (1, 2) for k, n in enumerate(want.tolist()) if n}
+
+
+def test_store_images_are_decoded_once(spark, mosaic, scratch_dir, monkeypatch):
+    """Counts and maps of a made-up store with one tile work on the stored pixels, not on the image files."""
+    bgra = np.frombuffer(bytes(_buffer(mosaic[:256, :256], 4)), np.uint8).reshape(256, 256, 4)
+    tables = {
+        "area_requests": spark.createDataFrame([(1, 50.0, 5.0, 50.0, 5.0, Z)], "request_id long, lat1 double, lon1 double, lat2 double, lon2 double, zoom int"),
+        "tile_store": spark.createDataFrame([("terrarium/8/131/86.png", bytearray(png_rgba(bgra[..., [2, 1, 0, 3]])))], "object_key string, body binary"),
+        "palettes": spark.createDataFrame([(p, k, k, k, k) for p in ("relief", "bands") for k in range(256)], "palette string, idx int, r int, g int, b int")}
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    drawn, folder_maps = [], maps.folder_maps
+    monkeypatch.setattr(maps, "folder_maps", lambda spark, tiles, *more: drawn.extend(tiles.inputFiles()) or folder_maps(spark, tiles, *more))
+    assert sum(r.n_cells for r in maps.store_growth_groups(spark, scratch_dir).collect()) == 65536
+    assert drawn and not [f for f in drawn if f.endswith(".png")]
