@@ -5,8 +5,10 @@ visible character into white space, so a text cut in front of its white space
 gives the same ids piece by piece. Each Python worker keeps the ids of the
 pieces it has met, and only new pieces reach the tokenizer. A piece that is one
 plain word goes straight to the tokenizer's BPE model, which saves the splitting
-step. Texts with unusual white space are encoded in one go, because splitting
-rules differ on which of those characters count as white space.
+step. Vocabularies of lower-case words leave out white space, so common texts are
+split into their words right away. Texts with unusual white space are encoded in
+one go, because splitting rules differ on which of those characters count as
+white space.
 """
 
 from __future__ import annotations
@@ -26,6 +28,12 @@ LAST_SIMPLE_LETTER = "\u017f"  # up to here composed letters and lower case are
 CACHE_PIECES = 300_000
 LONGEST_KEPT = 64
 
+# How word-end vocabularies split lower-case text, and the same rule for texts without uncommon characters.
+WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LETTERS, NUMBERS = "a-zªµºß-öø-\u017f", "0-9²³¹¼½¾"
+WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
+UNCOMMON = re.compile("[^\t\n\r -~\xa1-\xac\xae-\u012f\u0131-\u017f]")  # the lower case of U+0130 holds a combining mark
+
 
 def byte_letters() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte value."""
@@ -35,6 +43,23 @@ def byte_letters() -> list[str]:
     return [letters[b] for b in range(256)]
 
 
+class WordIds(dict):
+    """Maps words, as the tokenizer splits and spells them, to their ids from its BPE model."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+        self.letters = dict(enumerate(byte_letters()))
+
+    def __missing__(self, word: str) -> bytes:
+        plain = word.isascii() and not word.startswith(" ")
+        spelled = word if plain else word.encode().decode("latin-1").translate(self.letters)
+        ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
+        return ids
+
+
 class PieceEncoder(dict):
     """Maps pieces of text to their ids, as unsigned 32-bit integers in a bytes object."""
 
@@ -45,11 +70,12 @@ class PieceEncoder(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.letters = dict(enumerate(byte_letters()))
+        settings = json.loads(self.tokenizer.to_str())
         # a vocabulary without a normalizer keeps case and the space in front of a word
-        self.keeps_space = json.loads(self.tokenizer.to_str())["normalizer"] is None
-        self.words: dict[str, bytes] = {}
+        self.keeps_space = settings["normalizer"] is None
+        steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.splits_words = not self.keeps_space and any(step.get("pattern") == {"Regex": WORD_RULE} for step in steps)
+        self.words = WordIds(self.tokenizer.model)
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -62,11 +88,7 @@ class PieceEncoder(dict):
         if word.isalpha() and (self.keeps_space or max(word) <= LAST_SIMPLE_LETTER and word.lower().isalpha()):
             if not self.keeps_space:
                 core = word.lower()
-            ids = self.words.get(core)
-            if ids is None:
-                plain = core.isascii() and core.isalpha()
-                spelled = core if plain else core.encode().decode("latin-1").translate(self.letters)
-                ids = self.words[core] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+            ids = self.words[core]
             if marks := piece[len(piece.rstrip(SENTENCE_MARKS)):]:
                 ids += self[marks]
         else:
@@ -76,12 +98,13 @@ class PieceEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if len(self.words) + len(self) > 2 * CACHE_PIECES:
+            self.words.clear()
+            self.clear()
+        if self.splits_words and not UNCOMMON.search(text):
+            return b"".join(map(self.words.__getitem__, WORD.findall(text.lower())))
         if UNUSUAL_SPACE.search(text):
             return self.whole(text)
-        if len(self) > CACHE_PIECES:
-            self.clear()
-        if len(self.words) > CACHE_PIECES:
-            self.words.clear()
         return b"".join(map(self.__getitem__, PIECE.findall(text)))
 
 

@@ -164,6 +164,18 @@ def test_pieces_with_letters_that_lower_case_splits():
             assert encoder.encode(text) == encoder.whole(text)
 
 
+def test_common_texts_are_split_into_words(monkeypatch):
+    """Random text, made up for the test, of all characters up to U+017F; the common ones never reach the whole tokenizer."""
+    rng = np.random.default_rng(4)
+    encoder = PieceEncoder(_tokenizer("word_bpe_49k.json"))
+    common = [chr(c) for c in (9, 10, 13, *range(32, 127), *range(161, 384)) if c not in (0xAD, 0x130)]
+    likely = list("  \'\'\'stdlreÅé9.") * 12
+    texts = ["".join(rng.choice(common + likely, 60)) for _ in range(400)] + ["I'LL say <|endoftext|> it's 10²", ""]
+    want = [encoder.whole(text) for text in texts]
+    monkeypatch.setattr(encoder, "whole", None)
+    assert [encoder.encode(text) for text in texts] == want
+
+
 def test_pieces_behind_line_breaks():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         encoder = PieceEncoder(_tokenizer(name))
