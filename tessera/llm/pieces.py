@@ -5,10 +5,10 @@ visible character into white space, so a text cut in front of its white space
 gives the same ids piece by piece. Each Python worker keeps the ids of the
 pieces it has met, and only new pieces reach the tokenizer. A piece that is one
 plain word goes straight to the tokenizer's BPE model, which saves the splitting
-step. Vocabularies of lower-case words leave out white space, so common texts are
-split into their words right away. Texts with unusual white space are encoded in
-one go, because splitting rules differ on which of those characters count as
-white space.
+step. Texts of common characters are split into words right away, by the same rule
+as the tokenizer's own, so a word is new only once and not again with each mark that
+follows it. Texts with unusual white space are encoded in one go, because splitting
+rules differ on which of those characters count as white space.
 """
 
 from __future__ import annotations
@@ -32,7 +32,12 @@ LONGEST_KEPT = 64
 WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 LETTERS, NUMBERS = "a-zªµºß-öø-\u017f", "0-9²³¹¼½¾"
 WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
-UNCOMMON = re.compile("[^\t\n\r -~\xa1-\xac\xae-\u012f\u0131-\u017f]")  # the lower case of U+0130 holds a combining mark
+# Byte-level vocabularies keep capitals and white space; the last space before a word belongs to it.
+CASED = "A-ZÀ-ÖØ-Þ" + LETTERS
+SPACED_WORD = re.compile(f" ?[{CASED}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{NUMBERS}]+| ?[^{SPACES}{CASED}{NUMBERS}]+|"
+                         f"[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+# Dashes, curly quotes and the like are common; the lower case of U+0130 holds a combining mark.
+UNCOMMON = re.compile("[^\t\n\r -~\xa1-\xac\xae-\u012f\u0131-\u017f\u2010-\u2027\u2030-\u205e\u20ac]")
 
 
 def byte_letters() -> list[str]:
@@ -52,8 +57,10 @@ class WordIds(dict):
         self.letters = dict(enumerate(byte_letters()))
 
     def __missing__(self, word: str) -> bytes:
-        plain = word.isascii() and not word.startswith(" ")
-        spelled = word if plain else word.encode().decode("latin-1").translate(self.letters)
+        if word.isascii() and word.isprintable():
+            spelled = word.replace(" ", self.letters[32])
+        else:
+            spelled = word.encode().decode("latin-1").translate(self.letters)
         ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         if len(word) <= LONGEST_KEPT:
             self[word] = ids
@@ -73,8 +80,13 @@ class PieceEncoder(dict):
         settings = json.loads(self.tokenizer.to_str())
         # a vocabulary without a normalizer keeps case and the space in front of a word
         self.keeps_space = settings["normalizer"] is None
-        steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
-        self.splits_words = not self.keeps_space and any(step.get("pattern") == {"Regex": WORD_RULE} for step in steps)
+        splitter = settings["pre_tokenizer"] or {}
+        self.word_rule = None
+        if self.keeps_space:
+            if splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]:
+                self.word_rule = SPACED_WORD
+        elif any(step.get("pattern") == {"Regex": WORD_RULE} for step in splitter.get("pretokenizers", [])):
+            self.word_rule = WORD
         self.words = WordIds(self.tokenizer.model)
 
     def whole(self, text: str) -> bytes:
@@ -101,8 +113,9 @@ class PieceEncoder(dict):
         if len(self.words) + len(self) > 2 * CACHE_PIECES:
             self.words.clear()
             self.clear()
-        if self.splits_words and not UNCOMMON.search(text):
-            return b"".join(map(self.words.__getitem__, WORD.findall(text.lower())))
+        if self.word_rule and not UNCOMMON.search(text):
+            words = self.word_rule.findall(text if self.keeps_space else text.lower())
+            return b"".join(map(self.words.__getitem__, words))
         if UNUSUAL_SPACE.search(text):
             return self.whole(text)
         return b"".join(map(self.__getitem__, PIECE.findall(text)))

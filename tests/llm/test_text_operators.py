@@ -176,6 +176,21 @@ def test_common_texts_are_split_into_words(monkeypatch):
     assert [encoder.encode(text) for text in texts] == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_common_texts_with_typographic_marks_are_split_into_words(monkeypatch, name):
+    """Random text, made up for the test, with capitals, runs of white space, dashes and curly quotes."""
+    rng = np.random.default_rng(6)
+    encoder = PieceEncoder(_tokenizer(name))
+    codes = (9, 10, 13, *range(32, 127), *range(161, 384), *range(0x2010, 0x2028), *range(0x2030, 0x205F), 0x20AC)
+    common = [chr(c) for c in codes if c not in (0xAD, 0x130)]
+    likely = list("      \n\n\t\r'''stdlreÅéTHE9.’") * 12
+    texts = ["".join(rng.choice(common + likely, 60)) for _ in range(600)]
+    texts += ["I'LL say <|endoftext|> it's 10²", "", " ", "end \n\n ", "\n\n\n  if x:\n\t\t return “x”…", "'s 's it's"]
+    want = [encoder.whole(text) for text in texts]
+    monkeypatch.setattr(encoder, "whole", None)
+    assert [encoder.encode(text) for text in texts] == want
+
+
 def test_pieces_behind_line_breaks():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         encoder = PieceEncoder(_tokenizer(name))
